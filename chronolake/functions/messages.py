@@ -85,7 +85,7 @@ def variant_fields(parsed: Column, schema: T.StructType) -> list[Column]:
 
 def _json_scalar(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(~F.isnan(c), c)
+        return F.when(c.isNotNull() & ~F.isnan(c), c)
     return c
 
 

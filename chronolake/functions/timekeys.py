@@ -59,12 +59,13 @@ def key_tick(t: Column | str) -> Column:
 def tick_key(tick: Column | str) -> Column:
     """Canonical key text of a tick: 697 gives ``069.7``, 10007 gives ``1000.7``."""
     k = _col(tick)
-    return F.format_string("%03d.%d", F.floor(k / 10), F.pmod(k, F.lit(10)))
+    return F.when(k.isNotNull(), F.format_string("%03d.%d", F.floor(k / 10), F.pmod(k, F.lit(10))))
 
 
 def format_key(bucket: Column | str, slot: Column | str) -> Column:
     """Key text of a whole second and a tenth: (69, 7) gives ``069.7``."""
-    return F.format_string("%03d.%d", _col(bucket), _col(slot))
+    b, s = _col(bucket), _col(slot)
+    return F.when(b.isNotNull() & s.isNotNull(), F.format_string("%03d.%d", b, s))
 
 
 def canonical_key(t: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 def _present(field: T.StructField) -> Column:
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return F.count(F.when(~F.isnan(c), F.lit(1)))
+        return F.count(F.when(c.isNotNull() & ~F.isnan(c), F.lit(1)))
     return F.count(c)
 
 
