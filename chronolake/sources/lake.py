@@ -15,6 +15,13 @@ from pyspark.sql import types as T
 from chronolake.functions.timekeys import canonical_key, key_equals, key_seconds, key_tick, tick_key
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder whole, with a declared schema when given."""
     reader = spark.read

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronolake.settings import MESSAGE_SCHEMA
+from chronolake.sources.lake import path_exists
 
 DEFAULT_PARTITIONS = 3
 
@@ -28,13 +29,6 @@ def _as_binary(c):
     return F.col(c).cast("binary")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def end_offsets(messages: DataFrame) -> DataFrame:
     """Next offset (largest + 1) of every topic partition holding a message."""
     return messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
@@ -65,7 +59,7 @@ def publish_messages(messages: DataFrame, target: str, transport: str = "parquet
         raise ValueError(f"unknown transport {transport!r}")
     part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(int(n_partitions))).cast("int")
     msgs = msgs.withColumn("partition", part).withColumn("__id", F.monotonically_increasing_id())
-    if _table_exists(spark, target):
+    if path_exists(spark, target):
         # One row per topic partition: bounded by topics x partitions.
         base = end_offsets(read_topics(spark, target))
         msgs = msgs.join(F.broadcast(base), ["topic", "partition"], "left")
