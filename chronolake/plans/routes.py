@@ -336,3 +336,10 @@ WHERE airline_alias IS NOT NULL AND airline_callsign IS NOT NULL AND airline_cou
   AND dst_airport_name IS NOT NULL AND src_airport_name IS NOT NULL
   AND airline_alias NOT IN ('\N', 'nan')
 """
+
+# The route replica: distinct rows of the lake (route_id, names, t).
+ROUTE_REPLICA_SQL = rf"""
+SELECT DISTINCT route_id, airline_alias, airline_callsign, airline_country, airline_iata, airline_icao,
+       airline_name, dst_airport_name, src_airport_name, t
+FROM ({ROUTE_LAKE_SQL})
+"""

@@ -49,10 +49,11 @@ def canonicalize_keys(df: DataFrame, column: str = "t") -> DataFrame:
     return df.withColumn(column, canonical_key(column))
 
 
-def _writer(df: DataFrame, by: str, one_file_per_key: bool, max_rows_per_file: int | None):
+def _writer(df: DataFrame, by: str | list[str], one_file_per_key: bool, max_rows_per_file: int | None):
+    keys = [by] if isinstance(by, str) else list(by)
     if one_file_per_key:
-        df = df.repartition(by)
-    w = df.write.partitionBy(by)
+        df = df.repartition(*keys)
+    w = df.write.partitionBy(*keys)
     if max_rows_per_file:
         w = w.option("maxRecordsPerFile", int(max_rows_per_file))
     return w
@@ -74,7 +75,7 @@ def append_partitioned(df: DataFrame, root: str, by: str = "t", one_file_per_key
     _writer(df, by, one_file_per_key, None).mode("append").parquet(root)
 
 
-def replace_partitions(df: DataFrame, root: str, by: str = "t", one_file_per_key: bool = True,
+def replace_partitions(df: DataFrame, root: str, by: str | list[str] = "t", one_file_per_key: bool = True,
                        max_rows_per_file: int | None = None) -> None:
     """Swap in new versions of the partitions present in ``df``; others are untouched.
 
