@@ -91,7 +91,7 @@ def decoded_objects(c: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def land_messages(messages: DataFrame, root: str, schema: T.StructType, quarantine: str,
-                  key: str = "reading_id", by: str = "t") -> None:
+                  key: str = "reading_id", by: str = "t", quarantine_mode: str = "append") -> None:
     """Land row messages into a replica lake partitioned by ``by``, one row per ``key``.
 
     Null values and snapshots are skipped; undecodable values are appended
@@ -101,7 +101,7 @@ def land_messages(messages: DataFrame, root: str, schema: T.StructType, quaranti
     """
     spark = messages.sparkSession
     c = classified(messages)
-    quarantine_rows(c).write.mode("append").parquet(quarantine)
+    quarantine_rows(c).write.mode(quarantine_mode).parquet(quarantine)
     fields = [f.name for f in schema.fields]
     rows = decoded_objects(c, schema).where(F.col(key).isNotNull())
     fresh = winners(rows, key, fields)

@@ -144,3 +144,26 @@ def export_tsv(df: DataFrame, path: str, index_col: str | None = None, single_fi
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read text written by :func:`export_tsv` with a declared schema."""
     return spark.read.schema(schema).options(**TSV_OPTIONS).option("multiLine", "true").csv(path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over Parquet at ``path``: a folder that files arrive in, or one file.
+
+    Spark streams folders only, so a single file is streamed as its folder
+    filtered to that file's name.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder or ".")

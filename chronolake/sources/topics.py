@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronolake.settings import MESSAGE_SCHEMA
-from chronolake.sources.lake import path_exists
+from chronolake.sources.lake import path_exists, stream_parquet
 
 DEFAULT_PARTITIONS = 3
 
@@ -98,10 +98,7 @@ def read_topics_stream(spark: SparkSession, source: str, topics: list[str] | Non
         reader = spark.readStream.format("kafka").options(**(options or {}))
         df = reader.option("subscribe", ",".join(topics or [])).option("startingOffsets", "earliest").load()
         return df.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    df = reader.parquet(source)
+    df = stream_parquet(spark, source, MESSAGE_SCHEMA, max_files_per_trigger)
     if topics is not None:
         df = df.where(F.col("topic").isin(*topics))
     return df.select(*[f.name for f in MESSAGE_SCHEMA.fields])
