@@ -52,7 +52,13 @@ def canonicalize_keys(df: DataFrame, column: str = "t") -> DataFrame:
 def _writer(df: DataFrame, by: str | list[str], one_file_per_key: bool, max_rows_per_file: int | None):
     keys = [by] if isinstance(by, str) else list(by)
     if one_file_per_key:
+        # The feature: each key's rows meet in one task and become one file.
         df = df.repartition(*keys)
+    else:
+        # Shuffle by key, but let adaptive execution split a hot key over
+        # several tasks and merge small ones, so neither files nor tasks
+        # multiply with the number of input splits.
+        df = df.hint("rebalance", *keys)
     w = df.write.partitionBy(*keys)
     if max_rows_per_file:
         w = w.option("maxRecordsPerFile", int(max_rows_per_file))
@@ -65,7 +71,8 @@ def write_partitioned(df: DataFrame, root: str, by: str = "t", one_file_per_key:
 
     With ``one_file_per_key`` the rows are shuffled by key first, so every
     partition is written by one task as a single file (or several capped by
-    ``max_rows_per_file``).
+    ``max_rows_per_file``). Otherwise rows are rebalanced by key: usually one
+    file per key, several for a key too large for one task.
     """
     _writer(df, by, one_file_per_key, max_rows_per_file).mode("overwrite").parquet(root)
 
