@@ -343,3 +343,41 @@ SELECT DISTINCT route_id, airline_alias, airline_callsign, airline_country, airl
        airline_name, dst_airport_name, src_airport_name, t
 FROM ({ROUTE_LAKE_SQL})
 """
+
+# Raw routes projected to the id and the eight stored names.
+PROJECTED_ROUTES_SQL = r"""
+SELECT route_id,
+       airline.alias AS airline_alias, airline.callsign AS airline_callsign,
+       airline.country AS airline_country, airline.iata AS airline_iata,
+       airline.icao AS airline_icao, airline.name AS airline_name,
+       dst_airport.name AS dst_airport_name, src_airport.name AS src_airport_name
+FROM routes
+"""
+
+_ALL_NAMES_PRESENT = """airline_alias IS NOT NULL AND airline_callsign IS NOT NULL AND airline_country IS NOT NULL
+  AND airline_iata IS NOT NULL AND airline_icao IS NOT NULL AND airline_name IS NOT NULL
+  AND dst_airport_name IS NOT NULL AND src_airport_name IS NOT NULL"""
+
+# Projected routes without a null name.
+COMPLETE_ROUTES_SQL = f"SELECT * FROM ({PROJECTED_ROUTES_SQL}) WHERE {_ALL_NAMES_PRESENT}"
+
+# Projected routes whose alias is not a marker for missing (null aliases stay).
+ROUTES_WITHOUT_SENTINELS_SQL = (
+    rf"SELECT * FROM ({PROJECTED_ROUTES_SQL}) WHERE airline_alias IS NULL OR airline_alias NOT IN ('\N', 'nan')"
+)
+
+# Gap-free positions, 600-row seconds, hashed tenths and the key text of every raw route.
+ROUTE_POSITION_SQL = f"SELECT route_id, pos FROM ({KEYED_ROUTES_SQL})"
+ROUTE_BUCKET_SQL = f"SELECT route_id, pos, bucket FROM ({KEYED_ROUTES_SQL})"
+ROUTE_SLOT_SQL = f"SELECT route_id, slot FROM ({KEYED_ROUTES_SQL})"
+ROUTE_TIME_KEYS_SQL = f"SELECT route_id, pos, printf('%03d.%d', bucket, slot) AS t FROM ({KEYED_ROUTES_SQL})"
+
+# Per key: raw rows assigned to it and rows that survive cleaning into the lake.
+ROUTE_LAKE_CATALOG_SQL = rf"""
+SELECT printf('%03d.%d', bucket, slot) AS t,
+       CAST(printf('%d.%d', bucket, slot) AS DECIMAL(18,1)) AS seconds,
+       count(*) AS n_assigned,
+       count(*) FILTER (WHERE {_ALL_NAMES_PRESENT} AND airline_alias NOT IN ('\N', 'nan')) AS n_kept
+FROM ({KEYED_ROUTES_SQL})
+GROUP BY bucket, slot
+"""
