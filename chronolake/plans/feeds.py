@@ -420,3 +420,16 @@ SELECT feed, count(*) FILTER (WHERE cls = 'late') AS n_late,
        max(lateness) FILTER (WHERE cls = 'late') AS max_lateness
 FROM ({_CLASSED}) GROUP BY feed
 """
+
+# Every feed row at its canonical key, stamped with the key's event time.
+STREAM_REFRESH_SQL = f"""
+SELECT *, TIMESTAMP '2024-05-06 09:00:00' + to_microseconds(CAST(CAST(t AS DECIMAL(18,1)) * 10 AS BIGINT) * 100000)
+          AS event_time
+FROM ({FEED_LAKE_SQL})
+"""
+
+# Running catalog once caught up: rows per feed and canonical key.
+STREAM_CATALOG_SQL = f"""
+SELECT feed, {_canon()} AS t, CAST({_tick()} / 10.0 AS DECIMAL(18,1)) AS seconds, count(*) AS n_rows
+FROM ({_BOTH_T}) WHERE {_tick()} IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -381,3 +381,21 @@ SELECT printf('%03d.%d', bucket, slot) AS t,
 FROM ({KEYED_ROUTES_SQL})
 GROUP BY bucket, slot
 """
+
+_STAMPED_NAMES = """airline_alias, airline_callsign, airline_country, airline_iata, airline_icao, airline_name,
+       dst_airport_name, src_airport_name, t"""
+
+# Lake rows under the declared stamped schema: names, key and the key's event time.
+STAMPED_ROUTES_SQL = f"""
+SELECT {_STAMPED_NAMES},
+       TIMESTAMP '2024-05-06 09:00:00' + to_microseconds(CAST(CAST(t AS DECIMAL(18,1)) * 10 AS BIGINT) * 100000)
+       AS DateTimeOffset
+FROM ({ROUTE_LAKE_SQL})
+"""
+
+# One partition read on its own, its key restored from the carried copy.
+CARRIED_KEY_SQL = f"""
+SELECT route_id, airline_alias, airline_callsign, airline_country, airline_iata, airline_icao, airline_name,
+       dst_airport_name, src_airport_name, tid AS t
+FROM ({ROUTE_LAKE_SQL}) WHERE t = '000.7'
+"""
