@@ -124,7 +124,6 @@ TSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -145,12 +144,21 @@ def export_tsv(df: DataFrame, path: str, index_col: str | None = None, single_fi
         out = df.select(F.col(index_col).alias(""), *rest)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**TSV_OPTIONS).option("quoteAll", "false").csv(path)
+    # Empty text is written as a quoted empty field and null as nothing, so
+    # the two stay apart when the file is read back.
+    (out.write.mode("overwrite").options(**TSV_OPTIONS).option("quoteAll", "false")
+     .option("emptyValue", '""').option("nullValue", "").csv(path))
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read text written by :func:`export_tsv` with a declared schema."""
-    return spark.read.schema(schema).options(**TSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read text written by :func:`export_tsv` with a declared schema.
+
+    An unquoted empty field is null; a quoted empty field is empty text.
+    The null marker is a character the export never writes bare, so only
+    truly empty fields match it.
+    """
+    return (spark.read.schema(schema).options(**TSV_OPTIONS).option("multiLine", "true")
+            .option("emptyValue", "").option("nullValue", "\u0000").csv(path))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
