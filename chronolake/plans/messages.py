@@ -469,3 +469,41 @@ SELECT printf('%03d.%d', k // 10, k % 10) AS t, count(sid) AS n_source, count(ri
        count(*) FILTER (WHERE rid IS NULL) AS n_missing, count(*) FILTER (WHERE sid IS NULL) AS n_extra
 FROM j GROUP BY k
 """
+
+# Snapshot messages whose inner text is a JSON object, one row per (message, column).
+_SNAPSHOT_COLUMNS_SQL = f"""
+SELECT *, unnest(json_keys(doc)) AS col
+FROM (SELECT topic, "partition", "offset", "timestamp", octet_length(value) AS n_bytes,
+             json_extract_string(text, '$') AS doc
+      FROM ({CLASSIFIED_SQL}) WHERE status = 'snapshot')
+WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
+"""
+
+# One row per (message, index) over all columns of a snapshot document.
+_SNAPSHOT_INDEXES_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset", "timestamp", n_bytes, doc,
+       unnest(json_keys(json_extract(doc, '$."' || col || '"'))) AS i
+FROM ({_SNAPSHOT_COLUMNS_SQL})
+"""
+
+DECODE_SNAPSHOTS_SQL = f"""
+SELECT topic, "partition", "offset", CAST(i AS BIGINT) AS idx,
+       TRY_CAST(json_extract_string(doc, '$.reading_id."' || i || '"') AS BIGINT) AS reading_id,
+       json_extract_string(doc, '$.ride_id."' || i || '"') AS ride_id,
+       json_extract_string(doc, '$.t."' || i || '"') AS t,
+       epoch_ms(TRY_CAST(json_extract_string(doc, '$.recorded_at."' || i || '"') AS BIGINT)) AS recorded_at
+FROM ({_SNAPSHOT_INDEXES_SQL})
+"""
+
+SNAPSHOT_SIZE_SQL = f"""
+WITH ix AS (SELECT topic, "partition", "offset", "timestamp", n_bytes, doc, count(*) AS n_rows,
+                   CAST(min(CAST(i AS BIGINT)) AS VARCHAR) AS first_i
+            FROM ({_SNAPSHOT_INDEXES_SQL}) GROUP BY ALL),
+nc AS (SELECT topic, "partition", "offset", CAST(count(*) AS INTEGER) AS n_columns
+       FROM ({_SNAPSHOT_COLUMNS_SQL}) GROUP BY ALL)
+SELECT topic, "partition", "offset",
+       printf('%03d.%d', tick // 10, tick % 10) AS t, n_rows, n_columns, n_bytes, "timestamp"
+FROM (SELECT ix.*, nc.n_columns,
+             CAST(TRY_CAST(json_extract_string(doc, '$.t."' || first_i || '"') AS DECIMAL(18,1)) * 10 AS BIGINT) AS tick
+      FROM ix JOIN nc USING (topic, "partition", "offset"))
+"""

@@ -159,3 +159,33 @@ def test_tsv_keeps_empty_text_apart_from_null(spark, tmp_path):
     text = next(p for p in (tmp_path / "export").iterdir() if p.suffix == ".csv").read_text(encoding="utf-8")
     assert next(csv.reader(text.splitlines(), delimiter="\t")) == ["", "a", "b"]
     assert sorted(tuple(r) for r in lake.read_tsv(spark, path, schema).collect()) == sorted(rows)
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_delivery_delay_quantiles_within_rank_error(spark, duck_for, tables):
+    import bisect
+    import math
+
+    tables_dir = data_dir(tables)
+    delays: dict[str, list[float]] = {}
+    sql = f"""
+    SELECT topic, epoch("timestamp") - (epoch(TIMESTAMPTZ '2024-05-06 09:00:00+00') + tnum) AS delay
+    FROM (SELECT *, TRY_CAST(json_extract_string(text, '$.t') AS DOUBLE) AS tnum
+          FROM ({messages.CLASSIFIED_SQL}) WHERE status = 'row')
+    WHERE tnum IS NOT NULL
+    """
+    for topic, delay in duck_for(tables_dir).execute(sql).fetchall():
+        delays.setdefault(topic, []).append(float(delay))
+    rows = messages.delivery_delay_quantiles(spark, tables_dir).collect()
+    assert {r["topic"] for r in rows} == set(delays)
+    for r in rows:
+        values = sorted(delays[r["topic"]])
+        n = len(values)
+        assert r["n"] == n
+        assert r["max_delay"] == pytest.approx(values[-1], abs=1e-6)
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            lo = bisect.bisect_left(values, r[name] - 1e-6)
+            hi = bisect.bisect_right(values, r[name] + 1e-6)
+            assert hi > lo, f"{name} is not the delay of any message"
+            slack = 0.001 * n + 1
+            assert lo <= math.ceil(q * n + slack) and hi >= math.floor(q * n - slack), name
