@@ -507,3 +507,25 @@ FROM (SELECT ix.*, nc.n_columns,
              CAST(TRY_CAST(json_extract_string(doc, '$.t."' || first_i || '"') AS DECIMAL(18,1)) * 10 AS BIGINT) AS tick
       FROM ix JOIN nc USING (topic, "partition", "offset"))
 """
+
+_SOURCE_TICK = _KEY_TICK.format(c="t")
+
+
+def _differs(c: str) -> str:
+    if c in ("x", "y", "z"):
+        return f"CASE WHEN s.{c} IS NULL OR isnan(s.{c}) THEN r.{c} IS NOT NULL ELSE s.{c} IS DISTINCT FROM r.{c} END"
+    if c == "t":
+        return "CAST(s.t AS DECIMAL(18,1)) IS DISTINCT FROM TRY_CAST(r.t AS DECIMAL(18,1))"
+    return f"s.{c} IS DISTINCT FROM r.{c}"
+
+
+# Per reading in both the published source range and the landed replica: the columns whose values differ.
+VALUE_MISMATCH_SQL = f"""
+SELECT reading_id, differing, len(differing) = 0 AS same FROM (
+  SELECT s.reading_id,
+         list_concat({", ".join(f"CASE WHEN {_differs(c)} THEN ['{c}'] ELSE [] END" for c in
+                               ["ride_id", "t", "recorded_at", "x", "y", "z"])}) AS differing
+  FROM (SELECT DISTINCT reading_id, ride_id, t, recorded_at, x, y, z FROM accelerations
+        WHERE {_SOURCE_TICK} BETWEEN 400 AND 525) s
+  JOIN ({LAND_ROW_MESSAGES_SQL}) r USING (reading_id))
+"""

@@ -399,3 +399,37 @@ SELECT route_id, airline_alias, airline_callsign, airline_country, airline_iata,
        dst_airport_name, src_airport_name, tid AS t
 FROM ({ROUTE_LAKE_SQL}) WHERE t = '000.7'
 """
+
+# Leaves of the nested route record, by parent struct, with their types.
+_AIRPORT_LEAVES = [
+    ("airport_id", "bigint"), ("altitude", "bigint"), ("latitude", "double"), ("longitude", "double"),
+    ("timezone", "double"), ("name", "string"), ("city", "string"), ("country", "string"), ("dst", "string"),
+    ("iata", "string"), ("icao", "string"), ("source", "string"), ("type", "string"), ("tz_id", "string"),
+]
+_ROUTE_LEAVES = (
+    [("airline", c, ty) for c, ty in [("airline_id", "bigint"), ("active", "boolean"), ("alias", "string"),
+                                      ("callsign", "string"), ("country", "string"), ("iata", "string"),
+                                      ("icao", "string"), ("name", "string")]]
+    + [("src_airport", c, ty) for c, ty in _AIRPORT_LEAVES]
+    + [("dst_airport", c, ty) for c, ty in _AIRPORT_LEAVES]
+)
+_FLAT_COLUMNS = (
+    [("route_id", "route_id", "bigint")]
+    + [(f"{p}.{c}", f"{p}_{c}", ty) for p, c, ty in _ROUTE_LEAVES]
+    + [("codeshare", "codeshare", "boolean"), ("equipment", "equipment", "array<string>")]
+)
+
+# Every leaf of the nested record as a top-level parent_child column.
+FLATTENED_ROUTES_SQL = "SELECT " + ", ".join(f"{src} AS {name}" for src, name, _ in _FLAT_COLUMNS) + " FROM routes"
+
+
+def _present(name: str, ty: str) -> str:
+    return f"{name} IS NOT NULL AND NOT isnan({name})" if ty == "double" else f"{name} IS NOT NULL"
+
+
+# Per flattened column: type, rows, and rows whose value is neither null nor NaN.
+PROFILE_ROUTES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, '{ty}' AS data_type, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE {_present(name, ty)}) AS n_non_null FROM ({FLATTENED_ROUTES_SQL})"
+    for _, name, ty in _FLAT_COLUMNS
+)
