@@ -83,17 +83,19 @@ def clean_keyed_routes(routes: DataFrame) -> DataFrame:
 def cut_route_lake(routes: DataFrame, root: str, export_path: str | None = None) -> DataFrame:
     """Build the route lake at ``root`` (replacing it) and return it read back.
 
-    The keyed, cleaned rows are staged once so that the lake and the text
-    export come from the same numbering without recomputing it.
+    With a text export, the keyed, cleaned rows are staged once so that the
+    lake and the export come from the same numbering without recomputing it.
     """
     spark = routes.sparkSession
     rows = clean_keyed_routes(routes)
+    if export_path is None:
+        lake.write_partitioned(rows.select(*LAKE_COLUMNS), root)
+        return read_route_lake(spark, root)
     staging = f"{root.rstrip('/')}-staging"
     rows.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     lake.write_partitioned(staged.select(*LAKE_COLUMNS), root)
-    if export_path is not None:
-        lake.export_tsv(staged.select("pos", *ROUTE_NAMES, "t", "tid"), export_path, index_col="pos")
+    lake.export_tsv(staged.select("pos", *ROUTE_NAMES, "t", "tid"), export_path, index_col="pos")
     return read_route_lake(spark, root)
 
 

@@ -189,3 +189,17 @@ def test_delivery_delay_quantiles_within_rank_error(spark, duck_for, tables):
             assert hi > lo, f"{name} is not the delay of any message"
             slack = 0.001 * n + 1
             assert lo <= math.ceil(q * n + slack) and hi >= math.floor(q * n - slack), name
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_streaming_publish_sends_what_batch_publish_sends(spark, tables):
+    from chronolake.streaming import topic_streams
+
+    tables_dir = data_dir(tables)
+
+    def messages_of(df):
+        return {(r["topic"], r["key"], json.dumps(json.loads(r["value"]), sort_keys=True)) for r in df.collect()}
+
+    streamed = topic_streams.publish_due_partitions_stream(spark, tables_dir)
+    assert streamed.count() == streamed.distinct().count()
+    assert messages_of(streamed) == messages_of(publish.publish_due_partitions(spark, tables_dir))
