@@ -43,7 +43,7 @@ def columns_of(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
 
 
-def land_feed(df: DataFrame, root: str, one_file_per_key: bool = True) -> None:
+def land_feed(df: DataFrame, root: str, one_file_per_key: bool = False) -> None:
     """Write a raw feed as a lake partitioned by canonical key, replacing any earlier one."""
     lake.write_partitioned(lake.canonicalize_keys(df), root, one_file_per_key=one_file_per_key)
 
@@ -53,7 +53,7 @@ def read_feed_lake(spark: SparkSession, root: str, schema: T.StructType = ACCELE
 
 
 def landed_feed(spark: SparkSession, tables_dir: str, feed: str = "accelerations",
-                one_file_per_key: bool = True) -> tuple[str, DataFrame]:
+                one_file_per_key: bool = False) -> tuple[str, DataFrame]:
     """Land a feed in a new job folder; return the lake root and the lake read back."""
     root = f"{new_job_dir(spark, f'{feed}-lake')}/lake"
     land_feed(read_feed(spark, tables_dir, feed), root, one_file_per_key)
@@ -85,7 +85,7 @@ def rekey_by_recorded_time(df: DataFrame, root: str, rejects: str, origin: _dt.d
     """Write readings partitioned by the tenth of their device time; unusable times go to ``rejects``."""
     keyed = lake.canonicalize_keys(df).withColumn("t_event", elapsed_time_key("recorded_at", origin, speed))
     keyed.where(F.col("t_event").isNull()).drop("t_event").write.mode("overwrite").parquet(rejects)
-    lake.write_partitioned(keyed.where(F.col("t_event").isNotNull()), root, by="t_event", one_file_per_key=True)
+    lake.write_partitioned(keyed.where(F.col("t_event").isNotNull()), root, by="t_event")
 
 
 def missing_keys(ticks: DataFrame, by: list[str]) -> DataFrame:

@@ -107,13 +107,15 @@ def land_messages(messages: DataFrame, root: str, schema: T.StructType, quaranti
     fresh = winners(rows, key, fields)
     read_schema = T.StructType([f for f in schema.fields if f.name != by] + PROVENANCE + [schema[by]])
     if not lake.path_exists(spark, root):
-        lake.write_partitioned(fresh, root, by=by, one_file_per_key=True)
+        lake.write_partitioned(fresh, root, by=by)
         return
     existing = lake.scan_lake(spark, root, read_schema)
     fresh_keys = fresh.select(key)
     moved = existing.join(fresh_keys, key, "left_semi").select(by)
     touched = fresh.select(by).union(moved).distinct()
-    prior = existing.join(F.broadcast(touched), existing[by].eqNullSafe(touched[by]), "left_semi")
+    # Spark broadcasts the touched keys only under its size threshold, and
+    # prunes the replica's folders to them at run time.
+    prior = existing.join(touched, existing[by].eqNullSafe(touched[by]), "left_semi")
     merged = winners(prior.select(*fields, *[f.name for f in PROVENANCE]).unionByName(fresh), key, fields)
     lake.replace_partitions(merged, root, by=by)
 
