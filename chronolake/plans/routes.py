@@ -435,3 +435,34 @@ PROFILE_ROUTES_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE {_present(name, ty)}) AS n_non_null FROM ({FLATTENED_ROUTES_SQL})"
     for _, name, ty in _FLAT_COLUMNS
 )
+
+_TICK_OF_T = "CAST(CAST(t AS DECIMAL(18,1)) * 10 AS BIGINT)"
+
+# Stamped rows of the keys visited from 000.0 up to the first missing key or 070.0.
+REFRESHED_UNTIL_GAP_SQL = f"""
+WITH s AS ({STAMPED_ROUTES_SQL}),
+ticks AS (SELECT DISTINCT {_TICK_OF_T} AS k FROM s),
+gap AS (SELECT coalesce(min(g), 700) AS stop FROM range(0, 700) r(g) WHERE g NOT IN (SELECT k FROM ticks))
+SELECT s.* FROM s, gap WHERE {_TICK_OF_T} < stop
+"""
+
+# Rows of partition 000.7 after refresh, led by their raw position.
+REFRESHED_PARTITION_EXPORT_SQL = rf"""
+SELECT pos, {_STAMPED_NAMES},
+       TIMESTAMP '2024-05-06 09:00:00' + to_microseconds({_TICK_OF_T} * 100000) AS DateTimeOffset
+FROM (SELECT *, printf('%03d.%d', bucket, slot) AS t FROM ({KEYED_ROUTES_SQL}))
+WHERE {_ALL_NAMES_PRESENT} AND airline_alias NOT IN ('\N', 'nan') AND t = '000.7'
+"""
+
+_STAMPED_FIELDS = [
+    "airline_alias", "airline_callsign", "airline_country", "airline_iata", "airline_icao", "airline_name",
+    "dst_airport_name", "src_airport_name", "t", "DateTimeOffset",
+]
+
+# Per field of the stamped schema, in order: rows of partition 000.7 and rows with a value.
+PARTITION_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{name}' AS column_name, "
+    f"'{'timestamp_ntz' if name == 'DateTimeOffset' else 'string'}' AS data_type, count(*) AS n_rows, "
+    f"count({name}) AS n_non_null FROM ({STAMPED_ROUTES_SQL}) WHERE t = '000.7'"
+    for i, name in enumerate(_STAMPED_FIELDS, start=1)
+)
