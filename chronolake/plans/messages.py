@@ -531,3 +531,18 @@ SELECT reading_id, differing, len(differing) = 0 AS same FROM (
         WHERE {_SOURCE_TICK} BETWEEN 400 AND 525) s
   JOIN ({LAND_ROW_MESSAGES_SQL}) r USING (reading_id))
 """
+
+# Snapshot rows of the accelerations topic; per t the newest snapshot (append time, then offset) wins whole.
+LAND_SNAPSHOTS_SQL = f"""
+SELECT t, idx, reading_id, ride_id, recorded_at, x, y, z FROM (
+  SELECT "timestamp", "offset", "partition", CAST(i AS BIGINT) AS idx,
+         TRY_CAST(json_extract_string(doc, '$.reading_id."' || i || '"') AS BIGINT) AS reading_id,
+         json_extract_string(doc, '$.ride_id."' || i || '"') AS ride_id,
+         json_extract_string(doc, '$.t."' || i || '"') AS t,
+         epoch_ms(TRY_CAST(json_extract_string(doc, '$.recorded_at."' || i || '"') AS BIGINT)) AS recorded_at,
+         TRY_CAST(json_extract_string(doc, '$.x."' || i || '"') AS DOUBLE) AS x,
+         TRY_CAST(json_extract_string(doc, '$.y."' || i || '"') AS DOUBLE) AS y,
+         TRY_CAST(json_extract_string(doc, '$.z."' || i || '"') AS DOUBLE) AS z
+  FROM ({_SNAPSHOT_INDEXES_SQL}) WHERE topic = 'rides-accelerations')
+QUALIFY dense_rank() OVER (PARTITION BY t ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) = 1
+"""
