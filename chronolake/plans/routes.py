@@ -466,3 +466,11 @@ PARTITION_PROFILE_SQL = " UNION ALL ".join(
     f"count({name}) AS n_non_null FROM ({STAMPED_ROUTES_SQL}) WHERE t = '000.7'"
     for i, name in enumerate(_STAMPED_FIELDS, start=1)
 )
+
+# The cleaned route rows as exported to text: raw position, names, key and its carried copy.
+ROUTE_EXPORT_SQL = rf"""
+SELECT pos, airline_alias, airline_callsign, airline_country, airline_iata, airline_icao, airline_name,
+       dst_airport_name, src_airport_name, printf('%03d.%d', bucket, slot) AS t, printf('%03d.%d', bucket, slot) AS tid
+FROM ({KEYED_ROUTES_SQL})
+WHERE {_ALL_NAMES_PRESENT} AND airline_alias NOT IN ('\N', 'nan')
+"""

@@ -24,16 +24,7 @@ TABLES = ["sf0.001", "odd"]
 @pytest.mark.parametrize("tables", TABLES)
 def test_route_tsv_reads_back_exactly(spark, duck_for, tables):
     tables_dir = data_dir(tables)
-    sql = f"""
-    SELECT pos, airline_alias, airline_callsign, airline_country, airline_iata, airline_icao, airline_name,
-           dst_airport_name, src_airport_name, printf('%03d.%d', bucket, slot) AS t, printf('%03d.%d', bucket, slot) AS tid
-    FROM ({routes.KEYED_ROUTES_SQL})
-    WHERE airline_alias IS NOT NULL AND airline_callsign IS NOT NULL AND airline_country IS NOT NULL
-      AND airline_iata IS NOT NULL AND airline_icao IS NOT NULL AND airline_name IS NOT NULL
-      AND dst_airport_name IS NOT NULL AND src_airport_name IS NOT NULL
-      AND airline_alias NOT IN ('\\N', 'nan')
-    """
-    assert_same(routes.export_route_tsv(spark, tables_dir), duck_for(tables_dir), sql)
+    assert_same(routes.export_route_tsv(spark, tables_dir), duck_for(tables_dir), routes.ROUTE_EXPORT_SQL)
 
 
 @pytest.mark.parametrize("tables", TABLES)
@@ -203,3 +194,40 @@ def test_streaming_publish_sends_what_batch_publish_sends(spark, tables):
     streamed = topic_streams.publish_due_partitions_stream(spark, tables_dir)
     assert streamed.count() == streamed.distinct().count()
     assert messages_of(streamed) == messages_of(publish.publish_due_partitions(spark, tables_dir))
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_snapshot_publish_carries_the_partition(spark, duck_for, tables):
+    tables_dir = data_dir(tables)
+    rows = publish.publish_snapshots_at(spark, tables_dir).collect()
+    con = duck_for(tables_dir)
+    want = {}
+    for feed in ("accelerations", "locations"):
+        ids = sorted(r[0] for r in con.execute(
+            f"SELECT reading_id FROM {feed} WHERE {feeds._tick()} = 525").fetchall())
+        if ids:
+            want[f"rides-{feed}"] = ids
+    assert {r["topic"] for r in rows} == set(want)
+    for r in rows:
+        assert re.fullmatch(r"[0-9a-f]{32}", r["key"])
+        doc = json.loads(json.loads(r["value"]))
+        n = r["n_rows"]
+        assert n == len(want[r["topic"]])
+        assert [doc["reading_id"][str(i)] for i in range(n)] == want[r["topic"]]
+        assert set(doc["t"].values()) == {"052.5"}
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_every_sent_message_has_one_receipt(spark, duck_for, tables):
+    tables_dir = data_dir(tables)
+    receipts = publish.send_receipts(spark, tables_dir).collect()
+    positions = [(r["topic"], r["partition"], r["offset"]) for r in receipts]
+    assert len(positions) == len(set(positions))
+    assert all(r["acknowledged"] and r["error"] is None for r in receipts)
+    due = f"{feeds._tick()} <= 525"
+    want = Counter(
+        (topic, str(rid)) for topic, rid in duck_for(tables_dir).execute(
+            f"SELECT 'rides-accelerations', reading_id FROM accelerations WHERE {due} "
+            f"UNION ALL SELECT 'rides-locations', reading_id FROM locations WHERE {due}").fetchall()
+    )
+    assert Counter((r["topic"], r["key"]) for r in receipts) == want
