@@ -264,7 +264,7 @@ def rekey_feed_by_recorded_time(spark: SparkSession, tables_dir: str) -> DataFra
     return lake.scan_lake(spark, f"{work}/lake", REKEYED_SCHEMA).select(*columns_of(REKEYED_SCHEMA))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
 # Tick (whole tenths) of a stored key text, null for text that is not a key.
 _TICK = r"CASE WHEN regexp_full_match({c}, '[0-9]+(\.[0-9])?') THEN CAST(CAST({c} AS DECIMAL(18,1)) * 10 AS BIGINT) END"

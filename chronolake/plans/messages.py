@@ -357,7 +357,7 @@ def consume_latest_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
 # Distinct messages with their value text (valid UTF-8 only) and status.
 CLASSIFIED_SQL = """

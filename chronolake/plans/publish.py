@@ -2,8 +2,8 @@
 
 A row message is keyed by the reading (or route) id and carries the row as
 one JSON object. A snapshot message carries a whole partition as one
-column-oriented document, encoded once more as a JSON string (the form the
-original publisher produced). Delivery is at least once: landing collapses
+column-oriented document, encoded once more as a JSON string (the form
+existing consumers of snapshot topics read). Delivery is at least once: landing collapses
 resent copies by id, so publishing again never changes a replica.
 """
 
@@ -162,7 +162,7 @@ def replicate_route_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_replica(spark, f"{work}/replica", ROUTE_REPLICA_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
 _TICK = r"CASE WHEN regexp_full_match(t, '[0-9]+(\.[0-9])?') THEN CAST(CAST(t AS DECIMAL(18,1)) * 10 AS BIGINT) END"
 

@@ -311,7 +311,7 @@ def export_refreshed_partition_tsv(spark: SparkSession, tables_dir: str, key: st
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
 # Raw routes numbered by route_id, keyed by second and hashed tenth.
 KEYED_ROUTES_SQL = r"""
