@@ -246,6 +246,26 @@ def route_lake_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def compact_route_partitions(spark: SparkSession, root: str) -> None:
+    """Rewrite every partition of the route lake as a single file, keeping every row."""
+    lake.replace_partitions(lake.scan_lake(spark, root, LAKE_SCHEMA), root, one_file_per_key=True)
+
+
+def compact_route_lake(spark: SparkSession, tables_dir: str, small_file_rows: int = 64) -> DataFrame:
+    """Cut the route lake into small files, compact each partition to one file, report the catalog.
+
+    The first write caps files at ``small_file_rows`` rows, leaving the many
+    small files that repeated appends leave behind; compaction then rewrites
+    each key as one file. The catalog shows rows and files per key after it.
+    """
+    work = new_job_dir(spark, "route-compact")
+    root = f"{work}/lake"
+    rows = clean_keyed_routes(read_routes(spark, tables_dir)).select(*LAKE_COLUMNS)
+    lake.write_partitioned(rows, root, max_rows_per_file=small_file_rows)
+    compact_route_partitions(spark, root)
+    return lake.partition_catalog(lake.scan_lake(spark, root, LAKE_SCHEMA))
+
+
 def refresh_route_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the route lake, stamp and rewrite every partition, return the lake read back."""
     work = new_job_dir(spark, "route-refresh")
@@ -384,6 +404,12 @@ FROM ({KEYED_ROUTES_SQL})
 GROUP BY bucket, slot
 """
 
+# Catalog of the compacted route lake: lake rows per key, each key in one file.
+COMPACT_ROUTE_SQL = f"""
+SELECT t, CAST(t AS DECIMAL(18,1)) AS seconds, count(*) AS n_rows, CAST(1 AS BIGINT) AS n_files
+FROM ({ROUTE_LAKE_SQL}) GROUP BY t
+"""
+
 _STAMPED_NAMES = """airline_alias, airline_callsign, airline_country, airline_iata, airline_icao, airline_name,
        dst_airport_name, src_airport_name, t"""
 

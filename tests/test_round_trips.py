@@ -137,6 +137,7 @@ def test_tsv_keeps_empty_text_apart_from_null(spark, tmp_path):
     from pyspark.sql import types as T
 
     from chronolake.sources import lake
+    from chronolake.sources.tables import read_routes
 
     schema = T.StructType([T.StructField("pos", T.LongType()), T.StructField("a", T.StringType()),
                            T.StructField("b", T.StringType())])
@@ -231,3 +232,20 @@ def test_every_sent_message_has_one_receipt(spark, duck_for, tables):
             f"UNION ALL SELECT 'rides-locations', reading_id FROM locations WHERE {due}").fetchall()
     )
     assert Counter((r["topic"], r["key"]) for r in receipts) == want
+
+
+def test_route_compaction_merges_small_files_and_keeps_rows(spark, tmp_path):
+    from chronolake.sources import lake
+    from chronolake.sources.tables import read_routes
+
+    rows = routes.clean_keyed_routes(read_routes(spark, data_dir("sf0.001")))
+    root = str(tmp_path / "lake")
+    lake.write_partitioned(rows.select(*routes.LAKE_COLUMNS), root, max_rows_per_file=8)
+    before = {r["t"]: (r["n_rows"], r["n_files"])
+              for r in lake.partition_catalog(lake.scan_lake(spark, root, routes.LAKE_SCHEMA)).collect()}
+    assert any(files > 1 for _, files in before.values())
+    routes.compact_route_partitions(spark, root)
+    after = {r["t"]: (r["n_rows"], r["n_files"])
+             for r in lake.partition_catalog(lake.scan_lake(spark, root, routes.LAKE_SCHEMA)).collect()}
+    assert {t: n for t, (n, _) in after.items()} == {t: n for t, (n, _) in before.items()}
+    assert all(files == 1 for _, files in after.values())
