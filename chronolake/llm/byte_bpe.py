@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronolake.llm.hashing import within
 from chronolake.llm.part_encoder import PartEncoder
+from chronolake.llm.worker_store import kept
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The published pattern that splits texts for this family of vocabularies.
@@ -116,8 +118,7 @@ class PieceTable:
         """The bytes of all texts, and where each text starts among them."""
         starts = self._starts[ids]
         sizes = self._starts[ids + 1] - starts
-        ends = np.append(0, np.cumsum(sizes))
-        return self._data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends[offsets]
+        return self._data[within(starts, sizes)], np.append(0, np.cumsum(sizes))[offsets]
 
 
 def encode_and_decode(
@@ -138,8 +139,8 @@ def encode_and_decode(
     )
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = read_ranks(ranks_file)
-        encode, decode = from_ranks(pieces).encode, PieceTable(pieces).decode
+        encode = kept(("ranks", ranks_file), lambda: from_ranks(read_ranks(ranks_file))).encode
+        decode = PieceTable(read_ranks(ranks_file)).decode
         for batch in batches:
             row = 0
             for ids, offsets in encode(batch["text"]):

@@ -46,6 +46,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
+def within(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of consecutive ranges, one after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class RangeHasher:
     """Hashes of ranges of one block of bytes."""
 

@@ -2,9 +2,10 @@
 
 Byte-level BPE first splits a text with a pattern and never merges across the
 split. A single space or newline that stands between two visible characters
-always starts a new piece of that split, whatever surrounds it, so a text can
-be cut there and each part encoded once. Texts with any other white space (runs
-of spaces, tabs, leading or trailing blanks) are encoded whole instead.
+always starts a new piece of that split, whatever surrounds it, and so does a
+comma or full stop right after a letter. A text can be cut there and each part
+encoded once. Texts with any other white space (runs of spaces, tabs, leading or
+trailing blanks) are encoded whole instead.
 
 Parts are looked up by a 64-bit hash, so memory per part stays small.
 """
@@ -17,7 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from chronolake.llm.hashing import HashIndex, RangeHasher, text_blocks
+from chronolake.llm.hashing import HashIndex, RangeHasher, text_blocks, within
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -25,17 +26,21 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SLOTS_LOG2 = 22
 
 
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+
+
 def _regular(part: str) -> bool:
-    """Whether a part is one space or newline and then only visible characters."""
-    return part[1:].split() == [part[1:]]
+    """Whether a part is a comma, full stop, space or newline and then only visible characters."""
+    visible = part if part[0] in ",." else part[1:]
+    return visible.split() == [visible]
 
 
 class PartEncoder:
     """Turns texts into token ids.
 
     ``encode_text`` gives the ids of any text. ``encode_parts`` gives the ids of
-    many parts, which start with one space or newline, as one array and the
-    number of ids of each.
+    many parts as one array and the number of ids of each.
     """
 
     def __init__(
@@ -82,7 +87,9 @@ class PartEncoder:
         inside = np.ones(len(block), bool)
         inside[text_starts] = False
         block[inside] = data
-        cuts = np.append(np.flatnonzero((block == 32) | (block == 10)), len(block))
+        opens = (block == 32) | (block == 10)
+        opens[1:] |= ((block[1:] == 44) | (block[1:] == 46)) & _LETTER[block[:-1]]
+        cuts = np.append(np.flatnonzero(opens), len(block))
         hashes = RangeHasher(block).of(cuts[:-1], cuts[1:])
         numbers = self._index.find(hashes)
         missed = np.flatnonzero(numbers < 0)
@@ -102,7 +109,7 @@ class PartEncoder:
         starts = self._starts[numbers]
         sizes = self._starts[numbers + 1] - starts
         ends = np.cumsum(sizes)
-        ids = self._ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])]
+        ids = self._ids[within(starts, sizes)]
         first_part = np.searchsorted(cuts[:-1], text_starts)
         edges = np.append((ends - sizes)[first_part], ends[-1])
         odd = np.add.reduceat(~self._regular[numbers], first_part) > 0
@@ -140,11 +147,19 @@ def from_tokenizer_file(path: str) -> PartEncoder:
         return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode_parts(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.asarray(encode_text("".join(parts[i : i + 20_000])), np.uint32) for i in range(0, len(parts), 20_000)]
+        """Encodes parts that open with a blank as one text, in which their first ids show where they begin."""
+        blank = np.fromiter((p[0] in " \n" for p in parts), bool, len(parts))
+        words = [p for p, ok in zip(parts, blank) if ok]
+        ids = [np.asarray(encode_text("".join(words[i : i + 20_000])), np.uint32) for i in range(0, len(words), 20_000)]
         ids = np.concatenate([np.zeros(0, np.uint32), *ids])
         cuts = np.flatnonzero(opens[ids])
-        if len(cuts) != len(parts):
+        if len(cuts) != len(words):
             raise ValueError("this tokenizer does not split texts before single spaces and newlines")
-        return ids, np.diff(np.append(cuts, len(ids)))
+        rest = [np.asarray(encode_text(p), np.uint32) for p, ok in zip(parts, blank) if not ok]
+        sizes = np.empty(len(parts), np.int64)
+        sizes[blank], sizes[~blank] = np.diff(np.append(cuts, len(ids))), [len(r) for r in rest]
+        starts = np.empty(len(parts), np.int64)
+        starts[blank], starts[~blank] = cuts, len(ids) + np.cumsum([0, *map(len, rest)])[:-1]
+        return np.concatenate([ids, *rest])[within(starts, sizes)], sizes
 
     return PartEncoder(encode_text, encode_parts)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronolake.llm import byte_bpe, packing, part_encoder, token_files
+from chronolake.llm.worker_store import kept
 from chronolake.sources.tables import table_path
 from chronolake.sources.workspace import new_job_dir
 
@@ -20,7 +21,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def _tokenizer():
     path = part_encoder.tokenizer_path()
-    return lambda: part_encoder.from_tokenizer_file(path)
+    return lambda: kept(("tokenizer", path), lambda: part_encoder.from_tokenizer_file(path))
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
