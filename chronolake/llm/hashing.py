@@ -46,6 +46,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
+
+
 def within(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions of consecutive ranges, one after the other."""
     ends = np.cumsum(sizes)
@@ -83,9 +89,11 @@ def text_blocks(texts: pa.Array, most: int = 2_000_000) -> Iterator[tuple[np.nda
         first = end
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words_of(
+    data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = BLANK
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words of each text, and where each text's words begin among them."""
-    solid = ~BLANK[data]
+    solid = ~blank[data]
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1]
     closes[:-1] &= ~solid[1:]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.llm import byte_bpe, packing, part_encoder, token_files
+from chronolake.llm import byte_bpe, ngram_model, packing, part_encoder, quality, token_files, toxicity
 from chronolake.llm.worker_store import kept
 from chronolake.sources.tables import table_path
 from chronolake.sources.workspace import new_job_dir
@@ -44,3 +44,52 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of all documents by a word-pair model of six sevenths of them.
+
+    Documents whose crc32 of the id as text leaves 2 when divided by 7 are held out of training.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    documents = _table(spark, tables_dir, "documents")
+    model = ngram_model.train(documents.where(~held_out))
+    scored = documents.select("doc_id", ngram_model.scorer(model)("text").alias("found"))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "found.n_tokens",
+        "found.n_known",
+        F.lit(model["totals"].get("tokens", 0)).cast("long").alias("train_tokens"),
+        "found.base_score",
+        "found.score",
+    )
+
+
+def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that are labelled as good text."""
+    return _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it passes its language's threshold."""
+    judged = quality.with_quality(_table(spark, tables_dir, "documents"), trusted_ids(spark, tables_dir))
+    return judged.select("doc_id", "lang", "quality.*")
+
+
+def toxicity_weights(spark: SparkSession, tables_dir: str, documents: DataFrame) -> dict[int, float]:
+    """Weights learned from labelled documents, without those whose crc32 of the id as text divides by 5."""
+    labels = _table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    labels = labels.dropna().where(F.crc32(F.col("id").cast("string")) % 5 != 0).distinct()
+    # A bounded number of rows, so the labels can be sent to every task.
+    labels = labels.orderBy(F.xxhash64("id"), "id", "label").limit(toxicity.LABELLED_TEXTS)
+    return toxicity.fit(documents.join(F.broadcast(labels), F.col("doc_id") == F.col("id")))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that learned from labelled documents."""
+    documents = _table(spark, tables_dir, "documents")
+    score = toxicity.scorer(toxicity_weights(spark, tables_dir, documents))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
