@@ -121,7 +121,7 @@ def pack(pieces: DataFrame, size_col: str = "length", capacity: int = SEQUENCE_T
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-    row, part, rank, before, place = (_free_name(pieces, x) for x in ("row", "part", "rank", "before", "place"))
+    row, part, rank, before, place = (free_name(pieces, x) for x in ("row", "part", "rank", "before", "place"))
     folder = new_job_dir(spark, "pieces")
     pieces.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     # The upper bits of a row's number are the task that wrote it; they split even the most common length.
@@ -152,7 +152,7 @@ def pack(pieces: DataFrame, size_col: str = "length", capacity: int = SEQUENCE_T
     return found.select(*pieces.columns, f"{place}.sequence_id", f"{place}.offset")
 
 
-def _free_name(df: DataFrame, name: str) -> str:
+def free_name(df: DataFrame, name: str) -> str:
     """A column name that the table does not have."""
     taken = {c.lower() for c in df.columns}
     while name in taken:

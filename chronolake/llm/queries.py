@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.llm import byte_bpe, ngram_model, packing, part_encoder, quality, token_files, toxicity
+from chronolake.llm import byte_bpe, near_texts, near_vectors, nearest_vectors, ngram_model, packing, part_encoder, quality, repeats, token_files, toxicity
 from chronolake.llm.worker_store import kept
 from chronolake.sources.tables import table_path
 from chronolake.sources.workspace import new_job_dir
@@ -19,7 +19,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _tokenizer():
+def tokenizer():
     path = part_encoder.tokenizer_path()
     return lambda: kept(("tokenizer", path), lambda: part_encoder.from_tokenizer_file(path))
 
@@ -27,14 +27,14 @@ def _tokenizer():
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids as compressed byte planes and check them as read back."""
     folder = new_job_dir(spark, "token-files")
-    token_files.write_token_files(_table(spark, tables_dir, "documents"), folder, _tokenizer())
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), folder, tokenizer())
     read = token_files.read_token_files(spark, folder)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of all documents' pieces in training sequences of at most 2048 tokens."""
-    pieces = packing.cut_pieces(_table(spark, tables_dir, "documents"), _tokenizer())
+    pieces = packing.cut_pieces(_table(spark, tables_dir, "documents"), tokenizer())
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -93,3 +93,31 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     scored = documents.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of the same label linked at a cosine of 0.93 or more, and the one of each group that stays."""
+    return near_vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share four fifths of their five-word runs, and the one of each group that stays."""
+    return near_texts.near_texts(_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return nearest_vectors.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What repeated passages of 400 bytes take from each document, and a digest of what stays."""
+    documents = _table(spark, tables_dir, "documents")
+    texts = repeats.without_repeats(documents).select(
+        "key",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    return documents.select("doc_id", repeats.text_key().alias("key")).join(texts, "key").drop("key")
