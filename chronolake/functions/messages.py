@@ -2,8 +2,8 @@
 
 Values travel as UTF-8 JSON bytes. Decoding never fails on content: each
 value is classified as ``null``, ``invalid_utf8``, ``invalid_json``,
-``snapshot`` (a JSON string holding a column-oriented document) or ``row``
-(a JSON object), and only rows yield fields.
+``snapshot`` (a JSON string holding a column-oriented document), ``row``
+(a JSON object) or ``other_json`` (any other JSON value), and only rows yield fields.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 # Last element appended when checking that a text holds exactly one JSON value.
 _SENTINEL = "~chronolake-end-of-value~"
 
+# Values beyond this size cannot be parsed; they fail with an error instead of counting as broken.
+PARSEABLE_BYTES = 127 * 1024 * 1024
+
 NTZ_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -60,13 +63,16 @@ def classify_value(value: Column | str) -> tuple[Column, Column, Column]:
     text = utf8_text(value)
     parsed = parse_one_json(text)
     first = json_first_char(text)
+    too_large = F.raise_error(F.lit(f"a message value is over {PARSEABLE_BYTES} bytes and cannot be parsed"))
     status = (
         F.when(_col(value).isNull(), F.lit("null"))
         .when(text.isNull(), F.lit("invalid_utf8"))
+        .when(F.octet_length(_col(value)) > PARSEABLE_BYTES, too_large.cast("string"))
+        .when(text.rlike(r"^[ \t\r\n]*null[ \t\r\n]*$"), F.lit("other_json"))
         .when(parsed.isNull(), F.lit("invalid_json"))
         .when(first == "{", F.lit("row"))
         .when(first == '"', F.lit("snapshot"))
-        .otherwise(F.lit("invalid_json"))
+        .otherwise(F.lit("other_json"))
     )
     return status, text, parsed
 
@@ -95,10 +101,9 @@ def encode_row_json(columns: Sequence[tuple[str, T.DataType]], overrides: dict[s
     fields = []
     for name, dtype in columns:
         c = overrides.get(name, F.col(name))
-        if isinstance(dtype, T.TimestampNTZType) and name not in overrides:
-            c = F.date_format(c, NTZ_MICROS)
         fields.append(_json_scalar(c, dtype).alias(name))
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    # The writer formats times without a zone as they are, whatever the session's zone.
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timestampNTZFormat": NTZ_MICROS})
 
 
 def wrap_json_text(text: Column | str) -> Column:

@@ -49,10 +49,10 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
 
 def approx_distinct_keys(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per topic: exact distinct messages and a HyperLogLog++ estimate of distinct non-null keys."""
-    return messages.groupBy("topic").agg(
-        F.countDistinct("partition", "offset").alias("n_messages"),
-        F.approx_count_distinct("key", rsd).cast("double").alias("approx_keys"),
-    )
+    # Apart from each other: one aggregation with both would send a sketch for every message.
+    counts = messages.groupBy("topic").agg(F.countDistinct("partition", "offset").alias("n_messages"))
+    keys = messages.groupBy("topic").agg(F.approx_count_distinct("key", rsd).cast("double").alias("approx_keys"))
+    return counts.join(keys.withColumnRenamed("topic", "__topic"), F.col("topic").eqNullSafe(F.col("__topic"))).drop("__topic")
 
 
 __all__ = ["delivery_report", "redelivery_report", "approx_distinct_keys", "end_offsets"]

@@ -1,61 +1,45 @@
 """Gap-free row positions and the route time keys derived from them.
 
 A global ``row_number()`` over an unpartitioned window moves the whole table
-into one task. :func:`row_position` instead cuts the order key into ranges
-at approximate quantiles, counts rows per range (a table with one row per
-range), turns the counts into starting offsets, and numbers rows inside each
-range with a window partitioned by range. The result equals the global
-numbering, and the work is spread over as many tasks as there are ranges.
+into one task. :func:`row_position` instead sorts by ranges of the order key and
+writes the rows once, each with the number of its range and its place there. One
+count per range then turns these into positions, at the same cost per row however
+many ranges there are.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronolake.functions.timekeys import format_key, hash_slot
+from chronolake.sources.workspace import new_job_dir
 
-# Target rows per numbering range; a range is sorted inside one task.
-ROWS_PER_RANGE = 2_000_000
-
-
-def _range_ids(df: DataFrame, order_by: str, n_ranges: int) -> DataFrame:
-    if n_ranges <= 1:
-        return df.withColumn("__range", F.lit(0))
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = sorted(set(df.approxQuantile(order_by, probs, 1.0 / (4 * n_ranges))))
-    # The range id counts the boundaries at or below the key: a monotone step
-    # function of the order key, so ranges never interleave.
-    arr = F.array(*[F.lit(b).cast("double") for b in bounds])
-    key = F.col(order_by).cast("double")
-    rid = F.size(F.filter(arr, lambda b: b <= key))
-    return df.withColumn("__range", rid)
 
-
-def row_position(df: DataFrame, order_by: str, out: str = "pos",
-                 rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def row_position(df: DataFrame, order_by: str, out: str = "pos", n_ranges: int | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... without gaps in ascending ``order_by`` order.
 
     Rows with equal keys take consecutive positions in an unspecified order;
-    use a unique key (or one whose equal keys mark identical rows).
+    use a unique key (or one whose equal keys mark identical rows). Spark picks the
+    number of ranges from the size of the data unless ``n_ranges`` is given. The
+    numbered rows are staged in the shared job folder, so positions never change
+    when a task runs again.
     """
-    n = df.count()
-    n_ranges = max(1, math.ceil(n / rows_per_range))
-    ranged = _range_ids(df, order_by, n_ranges)
-    # One row per range: bounded by n / rows_per_range, so it is safe to broadcast.
-    counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
-    starts = counts.select(
-        "__range",
-        (F.sum("__n").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n"))
-        .alias("__start"),
-    )
-    w = Window.partitionBy("__range").orderBy(F.col(order_by))
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(n_ranges, order_by) if n_ranges else df.repartitionByRange(order_by)
+    staging = new_job_dir(spark, "positions")
+    # The upper bits of the id are the range, the lower 33 the place in it.
+    ranged.sortWithinPartitions(order_by).withColumn("__id", F.monotonically_increasing_id()).write.parquet(staging)
+    staged = spark.read.parquet(staging).withColumn("__range", F.shiftright("__id", 33))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, so it is small enough for one task and to broadcast.
+    starts = staged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    starts = starts.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    place = F.col("__id").bitwiseAND((1 << 33) - 1)
     return (
-        ranged.join(F.broadcast(starts), "__range")
-        .withColumn(out, (F.col("__start") + F.row_number().over(w) - 1).cast("bigint"))
-        .drop("__range", "__start")
+        staged.join(F.broadcast(starts), "__range")
+        .withColumn(out, (F.col("__start") + place).cast("bigint"))
+        .drop("__range", "__start", "__id")
     )
 
 

@@ -49,8 +49,10 @@ def decode_rows(messages: DataFrame) -> DataFrame:
     is_row = F.col("status") == "row"
     fields = [F.when(is_row, f).alias(name)
               for f, name in zip(variant_fields(F.col("parsed"), ROW_FIELDS), ROW_FIELDS.fieldNames())]
-    return c.select(*POSITION, "status", *fields,
-                    F.when(F.col("status") == "invalid_json", F.col("text")).alias("raw"))
+    # A JSON value that is no row cannot be decoded either.
+    status = F.when(F.col("status") == "other_json", F.lit("invalid_json")).otherwise(F.col("status"))
+    return c.select(*POSITION, status.alias("status"), *fields,
+                    F.when(status == "invalid_json", F.col("text")).alias("raw"))
 
 
 def quarantine_rows(c: DataFrame) -> DataFrame:
@@ -59,6 +61,15 @@ def quarantine_rows(c: DataFrame) -> DataFrame:
         *POSITION, F.col("status").alias("reason"), F.octet_length("value").cast("bigint").alias("n_bytes"), "timestamp")
 
 
+def unlandable_rows(c: DataFrame, key: str) -> DataFrame:
+    """What landing sets aside: undecodable values, JSON that is no row, and rows without ``key``."""
+    no_key = (F.col("status") == "row") & F.try_variant_get("parsed", f"$.{key}", "string").isNull()
+    reason = F.when(F.col("status") == "other_json", F.lit("not_a_row")).when(no_key, F.lit("missing_key"))
+    other = c.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return quarantine_rows(c).unionByName(
+        other.select(*POSITION, "reason", F.octet_length("value").cast("bigint").alias("n_bytes"), "timestamp"))
+
+
 def listing(messages: DataFrame) -> DataFrame:
     """Distinct messages as text: key (empty when null), value (null when not UTF-8) and kind."""
     c = classified(messages)
@@ -94,14 +105,16 @@ def land_messages(messages: DataFrame, root: str, schema: T.StructType, quaranti
                   key: str = "reading_id", by: str = "t", quarantine_mode: str = "append") -> None:
     """Land row messages into a replica lake partitioned by ``by``, one row per ``key``.
 
-    Null values and snapshots are skipped; undecodable values are appended
-    to ``quarantine``. When the replica exists, the partitions touched by
-    the new rows (and those holding older copies of the same keys) are
-    merged with it and replaced whole, so redelivery leaves it unchanged.
+    Null values and snapshots are skipped; undecodable values and rows without
+    a key are appended to ``quarantine``. When the replica exists, the partitions
+    touched by the new rows (and those holding older copies of the same keys) are
+    merged with it and replaced whole, so redelivery leaves it unchanged. A
+    partition whose last row moved away keeps one row without a key, which
+    replaces the old copy and which :func:`read_replica` passes over.
     """
     spark = messages.sparkSession
     c = classified(messages)
-    quarantine_rows(c).write.mode(quarantine_mode).parquet(quarantine)
+    unlandable_rows(c, key).write.mode(quarantine_mode).parquet(quarantine)
     fields = [f.name for f in schema.fields]
     rows = decoded_objects(c, schema).where(F.col(key).isNotNull())
     fresh = winners(rows, key, fields)
@@ -116,12 +129,17 @@ def land_messages(messages: DataFrame, root: str, schema: T.StructType, quaranti
     # Spark broadcasts the touched keys only under its size threshold, and
     # prunes the replica's folders to them at run time.
     prior = existing.join(touched, existing[by].eqNullSafe(touched[by]), "left_semi")
+    prior = prior.where(F.col(key).isNotNull())
     merged = winners(prior.select(*fields, *[f.name for f in PROVENANCE]).unionByName(fresh), key, fields)
-    lake.replace_partitions(merged, root, by=by)
+    left = merged.select(F.col(by).alias("__by")).distinct()
+    emptied = touched.join(left, touched[by].eqNullSafe(left["__by"]), "left_anti")
+    lake.replace_partitions(merged.unionByName(emptied, allowMissingColumns=True), root, by=by, one_file_per_key=False)
 
 
 def read_replica(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    return lake.scan_lake(spark, root, schema).select(*[f.name for f in schema.fields])
+    """The landed rows; the first field of ``schema`` is their key."""
+    rows = lake.scan_lake(spark, root, schema).select(*schema.fieldNames())
+    return rows.where(F.col(schema.fieldNames()[0]).isNotNull())
 
 
 def snapshot_documents(c: DataFrame) -> DataFrame:
@@ -263,35 +281,60 @@ def land_location_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_topic(spark, tables_dir, "locations")
 
 
-def land_snapshots(messages: DataFrame, root: str, quarantine: str,
-                   columns: list[tuple[str, T.DataType]]) -> None:
+def land_snapshots(messages: DataFrame, root: str, quarantine: str, schema: T.StructType) -> None:
     """Land snapshot documents as replica partitions; the newest snapshot of a key wins whole.
 
+    Keys are compared as numbers, and rows without one form a partition of their
+    own. The replica keeps each row's message position, so an older snapshot that is
+    landed later never replaces a newer one, and landing again changes nothing.
     Undecodable values and documents that do not parse are quarantined.
     """
+    spark = messages.sparkSession
     c = classified(messages)
     s = snapshot_documents(c)
     bad = quarantine_rows(c).unionByName(
         s.where(F.col("doc").isNull()).select(*POSITION, F.lit("invalid_snapshot").alias("reason"),
                                              F.octet_length("value").cast("bigint").alias("n_bytes"), "timestamp"))
     bad.write.mode("append").parquet(quarantine)
+    columns = [(f.name, f.dataType) for f in schema.fields]
     rows = explode_snapshot(s.where(F.col("doc").isNotNull()).select(*POSITION, "timestamp", "doc"), "doc", columns)
-    order = F.struct("timestamp", "offset", "partition", "topic")
-    best = rows.groupBy("t").agg(F.max(order).alias("__best"))
-    keep = rows.join(best, "t").where(F.struct("timestamp", "offset", "partition", "topic") == F.col("__best"))
-    names = [n for n, _ in columns]
-    lake.replace_partitions(keep.select("idx", *names), root)
+    fresh = rows.select(
+        "idx", *schema.fieldNames(), F.col("timestamp").alias("msg_timestamp"), F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"), F.lit(True).alias("__fresh"), canonical_key("t").alias("part"))
+    if lake.path_exists(spark, root):
+        touched = fresh.select(F.col("part").alias("__part")).distinct()
+        landed = lake.scan_lake(spark, root, snapshot_replica_schema(schema)).withColumn("__fresh", F.lit(False))
+        landed = landed.join(touched, F.col("part").eqNullSafe(F.col("__part")), "left_semi")
+        fresh = fresh.unionByName(landed)
+    # The message that a whole partition comes from; one landed before counts as its older copy.
+    order = F.struct("msg_timestamp", "msg_offset", "msg_partition", "__fresh")
+    best = fresh.groupBy(F.col("part").alias("__part")).agg(F.max(order).alias("__best"))
+    keep = fresh.join(best, F.col("part").eqNullSafe(F.col("__part")) & order.eqNullSafe(F.col("__best")), "left_semi")
+    lake.replace_partitions(keep.drop("__fresh"), root, by="part", one_file_per_key=False)
+
+
+def snapshot_replica_schema(schema: T.StructType) -> T.StructType:
+    """Stored columns of a replica landed from snapshots, partitioned by the canonical key ``part``."""
+    return T.StructType([T.StructField("idx", T.LongType()), *schema.fields, *PROVENANCE, T.StructField("part", T.StringType())])
+
+
+def _land_snapshot_topic(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    work = new_job_dir(spark, f"land-{feed}-snapshots")
+    schema = FEED_SCHEMAS[feed]
+    messages = read_messages(spark, tables_dir).where(F.col("topic") == f"{TOPIC_PREFIX}-{feed}")
+    land_snapshots(messages, f"{work}/replica", f"{work}/quarantine", schema)
+    out = lake.scan_lake(spark, f"{work}/replica", snapshot_replica_schema(schema))
+    return out.select("t", "idx", *[n for n in schema.fieldNames() if n != "t"])
 
 
 def land_snapshot_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replica partitions rebuilt from the accelerations topic's snapshot documents."""
-    work = new_job_dir(spark, "land-snapshots")
-    msgs = read_messages(spark, tables_dir).where(F.col("topic") == FEED_TOPICS[0])
-    cols = [(f.name, f.dataType) for f in ACCELERATIONS_SCHEMA.fields]
-    land_snapshots(msgs, f"{work}/replica", f"{work}/quarantine", cols)
-    schema = T.StructType([T.StructField("idx", T.LongType())] + list(ACCELERATIONS_SCHEMA.fields))
-    out = lake.scan_lake(spark, f"{work}/replica", schema)
-    return out.select("t", "idx", "reading_id", "ride_id", "recorded_at", "x", "y", "z")
+    return _land_snapshot_topic(spark, tables_dir, "accelerations")
+
+
+def land_location_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replica partitions rebuilt from the locations topic's snapshot documents."""
+    return _land_snapshot_topic(spark, tables_dir, "locations")
 
 
 def _source_replica(spark: SparkSession, tables_dir: str, since: str, until: str):
@@ -341,22 +384,6 @@ def replica_reconciliation(spark: SparkSession, tables_dir: str, since: str = "0
     )
 
 
-def consume_latest_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What a consumer sees that, after each message, seeks to the end of partition 0.
-
-    It reads the earliest message of each topic's partition 0, then jumps
-    to the newest offset: on a log at rest it sees that first message and
-    the latest one, and nothing in between.
-    """
-    m = distinct_messages(read_messages(spark, tables_dir)).where(F.col("partition") == 0)
-    ends = m.groupBy("topic").agg(F.min("offset").alias("__first"), F.max("offset").alias("__last"))
-    seen = m.join(F.broadcast(ends), "topic").where(F.col("offset").isin(F.col("__first"), F.col("__last")))
-    return seen.select(*POSITION, F.when(F.col("offset") == F.col("__first"), F.lit("first")).otherwise(F.lit("latest"))
-                       .alias("seen_as"), key_text("key").alias("key_text"), utf8_text("value").alias("value_text"),
-                       "timestamp")
-
-
-
 # ---------------------------------------------------------------- SQL stating each result (DuckDB dialect)
 
 # Distinct messages with their value text (valid UTF-8 only) and status.

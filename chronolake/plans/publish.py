@@ -26,10 +26,6 @@ from chronolake.sources.workspace import new_job_dir
 
 FEEDS = ("accelerations", "locations")
 
-# Largest value a broker accepts by default (message.max.bytes).
-MAX_MESSAGE_BYTES = 1_048_588
-
-
 def topic_name(feed: str, prefix: str = TOPIC_PREFIX) -> str:
     return f"{prefix}-{feed}"
 
@@ -104,8 +100,7 @@ def send_receipts(spark: SparkSession, tables_dir: str, until: str = "052.5") ->
     table = f"{new_job_dir(spark, 'receipts')}/messages"
     publish_messages(due_messages(spark, tables_dir, until), table)
     m = read_topics(spark, table)
-    return m.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
-                    F.lit(True).alias("acknowledged"), F.lit(None).cast("string").alias("error"), "timestamp")
+    return m.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"), "timestamp")
 
 
 def publish_snapshots_at(spark: SparkSession, tables_dir: str, key: str = "052.5") -> DataFrame:
@@ -115,7 +110,7 @@ def publish_snapshots_at(spark: SparkSession, tables_dir: str, key: str = "052.5
     for feed in FEEDS:
         rows = read_feed(spark, tables_dir, feed).where(key_equals("t", key))
         msgs = snapshot_messages(rows, FEED_SCHEMAS[feed], topic_name(feed))
-        publish_messages(msgs.drop("n_rows"), table, max_value_bytes=MAX_MESSAGE_BYTES)
+        publish_messages(msgs.drop("n_rows"), table)
         counts.append(rows.groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
                       .select(F.lit(topic_name(feed)).alias("topic"), "n_rows"))
     sent = read_back_text(spark, table).select("topic", "key", "value")

@@ -115,6 +115,9 @@ def refresh_route_partitions(spark: SparkSession, root: str, origin: _dt.datetim
     Selecting by tick range touches only the partition column, so other
     folders are pruned and left untouched. Refreshing twice changes nothing.
     """
+    stored = set(spark.read.parquet(root).columns)
+    if missing := [n for n in ROUTE_NAMES if n not in stored]:
+        raise ValueError(f"the lake lacks columns {missing}")
     df = lake.scan_lake(spark, root, REFRESH_READ_SCHEMA)
     tick = key_tick("t")
     if since_tick is not None:
@@ -128,8 +131,8 @@ def read_refreshed(spark: SparkSession, root: str) -> DataFrame:
     return lake.scan_lake(spark, root, STAMPED_ROUTE_SCHEMA).select(*STAMPED_COLUMNS)
 
 
-def first_gap_tick(spark: SparkSession, root: str, start_tick: int = 0) -> int:
-    """The first tick at or after ``start_tick`` without a partition.
+def first_gap_tick(spark: SparkSession, root: str, start_tick: int, cutoff_tick: int) -> int:
+    """The first tick from ``start_tick`` on without a partition, or ``cutoff_tick`` if none is missing before it.
 
     Only the distinct keys are scanned (folder names, no file contents), and
     a single number returns to the driver.
@@ -137,10 +140,10 @@ def first_gap_tick(spark: SparkSession, root: str, start_tick: int = 0) -> int:
     keys = (
         lake.scan_lake(spark, root, T.StructType([T.StructField("t", T.StringType())]))
         .select(key_tick("t").alias("tick"))
-        .where(F.col("tick") >= start_tick)
+        .where((F.col("tick") >= start_tick) & (F.col("tick") < cutoff_tick))
         .distinct()
     )
-    w = Window.orderBy("tick")
+    w = Window.orderBy("tick")  # at most one row per tick before the cut-off
     gaps = keys.select("tick", (F.row_number().over(w) - 1 + start_tick).alias("expected"))
     row = gaps.where(F.col("tick") != F.col("expected")).agg(F.min("expected")).first()
     if row[0] is not None:
@@ -155,7 +158,7 @@ def refresh_until_first_gap(spark: SparkSession, root: str, origin: _dt.datetime
     Returns the tick the walk stopped before. All visited partitions are
     replaced in one job instead of one job per key.
     """
-    stop = min(first_gap_tick(spark, root, start_tick), cutoff_tick)
+    stop = first_gap_tick(spark, root, start_tick, cutoff_tick)
     if stop > start_tick:
         refresh_route_partitions(spark, root, origin, since_tick=start_tick, until_tick=stop)
     return stop
@@ -291,7 +294,9 @@ def carry_route_partition_key(spark: SparkSession, tables_dir: str, key: str = "
     root = f"{work}/lake"
     cut_route_lake(read_routes(spark, tables_dir), root)
     folder_schema = T.StructType([f for f in LAKE_SCHEMA.fields if f.name != "t"])
-    part = spark.read.schema(folder_schema).parquet(f"{root}/t={key}")
+    folder = f"{root}/t={key}"
+    exists = lake.path_exists(spark, folder)
+    part = spark.read.schema(folder_schema).parquet(folder) if exists else spark.createDataFrame([], folder_schema)
     return carry_partition_key(part, restore=True).select("route_id", *ROUTE_NAMES, "t")
 
 

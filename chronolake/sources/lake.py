@@ -22,14 +22,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet file or folder whole, with a declared schema when given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def scan_lake(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned lake with its declared schema; partition values keep their text."""
     return spark.read.schema(schema).option("basePath", root).parquet(root)
@@ -38,8 +30,8 @@ def scan_lake(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
 def scan_partition(spark: SparkSession, root: str, key: str, schema: T.StructType, by: str = "t") -> DataFrame:
     """Read one partition by numeric key; a key without a folder gives no rows.
 
-    The key test touches only the partition column, so Spark prunes every
-    other folder before listing files.
+    The key test touches only the partition column, so no file of another
+    folder is read.
     """
     return scan_lake(spark, root, schema).where(key_equals(by, key))
 
@@ -77,11 +69,6 @@ def write_partitioned(df: DataFrame, root: str, by: str = "t", one_file_per_key:
     _writer(df, by, one_file_per_key, max_rows_per_file).mode("overwrite").parquet(root)
 
 
-def append_partitioned(df: DataFrame, root: str, by: str = "t", one_file_per_key: bool = False) -> None:
-    """Add rows to a partitioned dataset, creating it when absent."""
-    _writer(df, by, one_file_per_key, None).mode("append").parquet(root)
-
-
 def replace_partitions(df: DataFrame, root: str, by: str | list[str] = "t", one_file_per_key: bool = True,
                        max_rows_per_file: int | None = None) -> None:
     """Swap in new versions of the partitions present in ``df``; others are untouched.

@@ -41,9 +41,12 @@ def publish_messages(messages: DataFrame, target: str, transport: str = "parquet
 
     The topic partition of a keyed message is a hash of its key, so one key
     always lands in one partition. ``max_value_bytes`` makes the job fail on
-    an oversized value instead of sending it.
+    an oversized value instead of sending it; for Kafka it defaults to the
+    producer's own ``kafka.max.request.size``, and a message table has no limit.
     """
     spark = messages.sparkSession
+    if transport == "kafka" and max_value_bytes is None and "kafka.max.request.size" in (options or {}):
+        max_value_bytes = int(options["kafka.max.request.size"])
     msgs = messages.select("topic", _as_binary("key").alias("key"), _as_binary("value").alias("value"))
     if max_value_bytes is not None:
         msgs = msgs.withColumn(

@@ -224,7 +224,6 @@ def test_every_sent_message_has_one_receipt(spark, duck_for, tables):
     receipts = publish.send_receipts(spark, tables_dir).collect()
     positions = [(r["topic"], r["partition"], r["offset"]) for r in receipts]
     assert len(positions) == len(set(positions))
-    assert all(r["acknowledged"] and r["error"] is None for r in receipts)
     due = f"{feeds._tick()} <= 525"
     want = Counter(
         (topic, str(rid)) for topic, rid in duck_for(tables_dir).execute(
