@@ -71,7 +71,7 @@ class RangeHasher:
         return mix((self._sums[ends] - self._sums[starts]) * back[starts] + (ends - starts).astype(U64))
 
 
-def text_blocks(texts: pa.Array, most: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, most: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Runs of texts as (bytes, offsets), each of about ``most`` bytes or one longer text; null is empty.
 
     Text i of a block is ``bytes[offsets[i]:offsets[i + 1]]``.

@@ -22,8 +22,8 @@ from chronolake.llm.hashing import HashIndex, RangeHasher, text_blocks, within
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# A worker's table has room for half of 2**22 parts; when full, it starts anew.
-SLOTS_LOG2 = 22
+# A worker's table has room for half of 2**21 parts; when full, it starts anew.
+SLOTS_LOG2 = 21
 
 
 _LETTER = np.zeros(256, bool)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chronolake.llm.hashing import LOWER, U64, RangeHasher, distinct, mix, text_blocks, words_of
 
 # Labelled texts to learn from, at most; a hash of the text picks them.
-LABELLED_TEXTS = 20_000
+LABELLED_TEXTS = 12_000
 PASSES = 4
 # Features are hashed to 2**FEATURE_BITS coordinates.
 FEATURE_BITS = 22
@@ -46,8 +46,8 @@ class FtrlProximal:
     """Logistic regression on sets of coordinates; the last coordinate is always on."""
 
     def __init__(self) -> None:
-        self._z = np.zeros((1 << FEATURE_BITS) + 1)
-        self._n = np.zeros((1 << FEATURE_BITS) + 1)
+        self._z = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
+        self._n = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
 
     def weights(self, at: np.ndarray | slice) -> np.ndarray:
         z, n = self._z[at], self._n[at]
@@ -88,9 +88,9 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -
         for _ in range(PASSES):
             for at, label in zip(sets, labels):
                 model.learn(at, label)
-        weights = model.weights(slice(None))
+        weights = model.weights(slice(None)).astype(np.float64)
         used = np.flatnonzero(weights)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], names=["at", "weight"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used], pa.float64())], names=["at", "weight"])
 
     return dict(rows.coalesce(1).mapInArrow(learn, "at bigint, weight double").collect())
 
