@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from chronolake.llm.worker_store import hand_back_memory
+
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -79,6 +81,7 @@ def text_blocks(texts: pa.Array, most: int = 1_000_000) -> Iterator[tuple[np.nda
     texts = pc.fill_null(texts, "").cast(pa.large_binary()) if texts.null_count else texts.cast(pa.large_binary())
     if not len(texts):
         return
+    hand_back_memory()
     _, at, data = texts.buffers()
     offsets = np.frombuffer(at, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)

@@ -123,7 +123,8 @@ def pack(pieces: DataFrame, size_col: str = "length", capacity: int = SEQUENCE_T
     pieces = pieces.drop("sequence_id", "offset")
     row, part, rank, before, place = (free_name(pieces, x) for x in ("row", "part", "rank", "before", "place"))
     folder = new_job_dir(spark, "pieces")
-    pieces.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = pieces.withColumn(row, F.monotonically_increasing_id())
+    numbered.write.option("compression", "zstd").parquet(folder)  # token ids shrink well
     # The upper bits of a row's number are the task that wrote it; they split even the most common length.
     staged = spark.read.parquet(folder).withColumn(part, F.shiftright(row, 33))
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from chronolake.llm.hashing import U64, RangeHasher, text_blocks
 from chronolake.llm.linking import dealt_in_blocks, tasks_in
+from chronolake.llm.worker_store import hand_back_memory
 from chronolake.sources.workspace import new_job_dir
 
 LENGTH = 400
@@ -137,6 +138,7 @@ def _repeated_in_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in tasks_in(batches):
+            hand_back_memory()
             data, marks = table["data"].to_pylist(), []
             for a, b in zip(edges, edges[1:]):
                 marks += [np.packbits(m).tobytes() if m.any() else None for m in repeated_starts(data[a:b])]
@@ -168,6 +170,7 @@ def without_repeats(documents: DataFrame, text_col: str = "text") -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            hand_back_memory()
             rows = []
             for key, text, copies, found in zip(*(batch[c] for c in ("key", "text", "copies", "found"))):
                 data = np.frombuffer(text.as_buffer(), np.uint8)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Hashable
 from types import ModuleType
@@ -18,3 +19,10 @@ def kept(key: Hashable, make: Callable[[], Any]) -> Any:
     if key not in store:
         store[key] = make()
     return store[key]
+
+
+def hand_back_memory() -> None:
+    """Returns memory that earlier work of this worker has freed, which the C library otherwise keeps."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
