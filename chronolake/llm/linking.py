@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chronolake.sources.workspace import new_job_dir
 
 # Items of one key that a task holds on either side.
-BLOCK_ITEMS = 1024
+BLOCK_ITEMS = 512
 
 # Positions of similar items: in the first list, and in the second or, if that is None, in the first again.
 Pairs = tuple[np.ndarray, np.ndarray]
