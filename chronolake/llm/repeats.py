@@ -5,8 +5,8 @@ substrings has the smallest hash. That anchor splits all starting positions into
 short runs, and equal passages always lie in runs with the same anchor. Runs
 whose anchor is unique need no further look, and neither do runs that are equal as a
 whole. For all others, a task builds a suffix array of the runs that share an
-anchor and scans it for intervals of suffixes that begin with the same passage.
-All occurrences in an interval are marked, not only neighbours.
+anchor and scans its tree of common prefixes for maximal repeats.
+All occurrences of a repeat are marked, not only neighbours.
 
 Each distinct text is stored once, in buckets by its digest, so that later steps
 join to it without moving text again.
@@ -63,24 +63,52 @@ def runs_of_starts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarra
     }
 
 
-def repeated_starts(runs: list[bytes]) -> list[np.ndarray]:
-    """For each run of bytes, which of its starts have a passage that starts anywhere else in the runs.
+def common_prefix(a: bytes, b: bytes) -> int:
+    """How many bytes two suffixes share at the front, or 0 if fewer than ``LENGTH``."""
+    if not b.startswith(a[:LENGTH]):
+        return 0
+    size = min(len(a), len(b))
+    differing = int.from_bytes(a[LENGTH:size]) ^ int.from_bytes(b[LENGTH:size])
+    return size - (differing.bit_length() + 7) // 8
+
+
+def maximal_repeats(suffixes: list[bytes], before: list[int]) -> tuple[list[int], list[tuple[int, int, int]]]:
+    """The suffix array, and the groups of equal passages of ``LENGTH`` bytes or more that cannot be made longer.
 
-    The suffix array holds all starts in the order of the passages that follow. Common
-    prefixes matter only up to ``LENGTH``, so the stack never holds more than one open interval.
+    ``before`` has the byte in front of each suffix, or -1 if there is none. A group is a
+    length and a range of the suffix array, which holds all its occurrences. The stack holds the open
+    intervals of the common-prefix tree, each with the byte before all its suffixes,
+    or -1 if they differ. If they do not, a longer group has the same occurrences.
     """
-    passages = [run[i : i + LENGTH] for run in runs for i in range(len(run) - LENGTH + 1)]
-    order = sorted(range(len(passages)), key=passages.__getitem__)
-    marked = np.zeros(len(passages), bool)
-    interval = [order[0]]
-    for at in order[1:]:
-        if passages[at] != passages[interval[0]]:
-            if len(interval) > 1:
-                marked[interval] = True
-            interval = []
-        interval.append(at)
-    if len(interval) > 1:
-        marked[interval] = True
+    order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
+    groups, intervals = [], []
+    for end, at in enumerate(order, 1):
+        shared = common_prefix(suffixes[at], suffixes[order[end]]) if end < len(order) else 0
+        begin, byte = end - 1, before[at]
+        while intervals and intervals[-1][0] > shared:
+            length, begin, own = intervals.pop()
+            byte = byte if byte == own else -1
+            if byte == -1:
+                groups.append((length, begin, end))
+        if intervals and intervals[-1][0] == shared:
+            if intervals[-1][2] != byte:
+                intervals[-1][2] = -1
+        elif shared:
+            intervals.append([shared, begin, byte])
+    return order, groups
+
+
+def repeated_starts(runs: list[bytes]) -> list[np.ndarray]:
+    """For each run of bytes, which of its starts have a passage that starts anywhere else in the runs."""
+    starts = [(run, i) for run in runs for i in range(len(run) - LENGTH + 1)]
+    order, groups = maximal_repeats([run[i:] for run, i in starts], [run[i - 1] if i else -1 for run, i in starts])
+    longest = np.zeros(len(order), np.int64)
+    for length, begin, end in groups:
+        np.maximum(longest[begin:end], length, out=longest[begin:end])
+    at = np.array(order)[longest > 0]
+    past = at + longest[longest > 0] - LENGTH + 1  # a longer passage holds several of LENGTH bytes
+    opened, closed = (np.bincount(edge, minlength=len(order) + 1) for edge in (at, past))
+    marked = np.cumsum(opened - closed)[:-1] > 0
     return np.split(marked, np.cumsum([len(run) - LENGTH + 1 for run in runs])[:-1])
 
 
