@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronolake.llm.worker_store import drop_kept
 from chronolake.sources.workspace import new_job_dir
 
 # Items of one key that a task holds on either side.
@@ -43,6 +44,7 @@ def dealt_in_blocks(items: DataFrame) -> DataFrame:
 
 def tasks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole comparisons, and where in a table each comparison begins and the last ends."""
+    drop_kept()
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chronolake.llm.hashing import BYTES, U64, RangeHasher, distinct, mix, text_blocks, within, words_of
 from chronolake.llm.linking import Pairs, similar_items
+from chronolake.llm.worker_store import drop_kept
 from chronolake.sources.workspace import new_job_dir
 
 WORDS = 5
@@ -163,6 +164,7 @@ def sketched(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     folder = new_job_dir(spark, "runs-of-words")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept()
         for batch in batches:
             row = 0
             for data, offsets in text_blocks(batch["text"]):

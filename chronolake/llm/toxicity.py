@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.llm.hashing import LOWER, U64, RangeHasher, distinct, mix, text_blocks, words_of
+from chronolake.llm.worker_store import drop_kept
 
 # Labelled texts to learn from, at most; a hash of the text picks them.
 LABELLED_TEXTS = 12_000
@@ -74,6 +75,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -
     rows = rows.orderBy("order").limit(LABELLED_TEXTS).select("text", "label")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept()
         sets: list[np.ndarray] = []
         labels: list[int] = []
         for batch in batches:
@@ -102,6 +104,7 @@ def scorer(weights: dict[int, float]) -> Callable[[str], Column]:
 
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        drop_kept()
         table = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
         table[at] = values
         for texts in batches:

@@ -8,21 +8,32 @@ from collections.abc import Callable, Hashable
 from types import ModuleType
 from typing import Any
 
+import pyarrow as pa
+
+_NAME = "chronolake_worker_store"
+
 
 def kept(key: Hashable, make: Callable[[], Any]) -> Any:
-    """What ``make`` gave when this worker first asked for ``key``.
+    """What ``make`` gave when this worker first asked for ``key`` since it last dropped everything.
 
     Task code arrives anew with each task, so what outlives a task is held by
     the interpreter's table of modules. Only for what every task would make alike.
     """
-    store = sys.modules.setdefault("chronolake_worker_store", ModuleType("chronolake_worker_store")).__dict__
+    store = sys.modules.setdefault(_NAME, ModuleType(_NAME)).__dict__
     if key not in store:
         store[key] = make()
     return store[key]
 
 
+def drop_kept() -> None:
+    """Frees what earlier tasks kept, for tasks that use none of it and need the memory."""
+    sys.modules.pop(_NAME, None)
+    hand_back_memory()
+
+
 def hand_back_memory() -> None:
-    """Returns memory that earlier work of this worker has freed, which the C library otherwise keeps."""
+    """Returns memory that earlier work of this worker has freed, which Arrow and the C library otherwise keep."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
