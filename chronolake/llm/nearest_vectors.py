@@ -3,12 +3,16 @@
 Vectors are projected to a few dimensions and put in order along a Hilbert curve,
 on which neighbours in space are mostly near each other. Several projections give
 several orderings. Each ordering is cut into stretches of about equal size; a query
-is compared with its own stretch and those next to it, and what all orderings
-find is merged by the exact inner products of the original vectors.
+is compared with its own stretch and those around it, and what all orderings
+find is merged by the exact inner products of the original vectors. How many of the
+nearest are found depends on the share of an ordering that a query sees, so this
+share stays the same however many vectors there are.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,9 +21,13 @@ from pyspark.sql import functions as F
 from chronolake.llm.near_vectors import matrix_of, usable
 from chronolake.sources.workspace import new_job_dir
 
-ORDERINGS = 8
-# Vectors in a stretch of an ordering. A query sees about three stretches of each.
-STRETCH = 16_384
+ORDERINGS = 16
+# The share of each ordering that a query sees at least. A sixteenth finds over 0.9 of the nearest even without clusters.
+SEEN_SHARE = 1 / 16
+# Vectors in a stretch of an ordering, at least and at most. A task holds one stretch.
+STRETCH, LARGEST_STRETCH = 16_384, 65_536
+# Scores that a task holds at once.
+SCORES_AT_ONCE = 1 << 22
 PROJECTED, STEPS_LOG2 = 8, 6
 
 
@@ -101,7 +109,8 @@ def nearest(
     both.withColumn("keys", keys(F.xxhash64("id"), "vector", "asks")).write.parquet(folder)
     both = spark.read.parquet(folder)
     total = both.where("not asks").count()
-    cuts = max(1, round(total / STRETCH))
+    cuts = max(1, round(total / min(max(STRETCH, total * SEEN_SHARE / 3), LARGEST_STRETCH)))
+    reach = max(1, math.ceil((cuts * SEEN_SHARE - 1) / 2))  # stretches seen on either side
     placed = both.select("id", "vector", "asks", F.posexplode("keys").alias("ordering", "key"))
     if cuts > 1:
         shares = [i / cuts for i in range(1, cuts)]
@@ -111,7 +120,9 @@ def nearest(
     else:
         stretch = F.lit(0)
     placed = placed.withColumn("stretch", stretch)
-    seen = F.when(F.col("asks"), F.sequence(F.greatest(F.col("stretch") - 1, F.lit(0)), F.least(F.col("stretch") + 1, F.lit(cuts - 1))))
+    # Near an end of the ordering, a query sees more on the other side.
+    low = F.greatest(F.least(F.col("stretch") - reach, F.lit(cuts - 1 - 2 * reach)), F.lit(0))
+    seen = F.when(F.col("asks"), F.sequence(low, F.least(low + 2 * reach, F.lit(cuts - 1))))
     placed = placed.withColumn("stretch", F.explode(F.coalesce(seen, F.array("stretch"))))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -120,9 +131,10 @@ def nearest(
         ids, x = table["id"].to_numpy(), matrix_of(table["vector"].combine_chunks())
         own, own_ids, x, ids = x[asks], ids[asks], x[~asks], ids[~asks]
         found = [(own_ids[:0], ids[:0], np.zeros(0))]
-        for i in range(0, len(own) if len(x) else 0, 256):
-            scores = own[i : i + 256] @ x.T
-            scores[own_ids[i : i + 256, None] == ids] = -np.inf
+        step = max(1, SCORES_AT_ONCE // max(len(x), 1))
+        for i in range(0, len(own) if len(x) else 0, step):
+            scores = own[i : i + step] @ x.T
+            scores[own_ids[i : i + step, None] == ids] = -np.inf
             least = np.partition(scores, -min(k, len(x)), 1)[:, -min(k, len(x))]
             query, at = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
             order = np.lexsort((ids[at], -scores[query, at], query))
