@@ -174,7 +174,8 @@ def sketched(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 for k in range(BAND_VALUES):
                     keys = mix(keys + values[:, k::BAND_VALUES] + np.arange(BANDS, dtype=U64) * U64(1 << 33))
                 bands, data_of = [None] * (len(offsets) - 1), [None] * (len(offsets) - 1)
-                small = values.astype(np.uint8) if not len(values) else (values >> np.uint32(24)).astype(np.uint8)
+                # Smallest values of long texts all begin with zeros, so the byte comes from a hash of the value.
+                small = (mix(values.astype(U64)) >> U64(56)).astype(np.uint8)
                 for i, k, s in zip(full.tolist(), keys.view(np.int64), small):
                     bands[i], data_of[i] = k, s.tobytes() + runs[first[i] : first[i + 1]].tobytes()
                 own = batch.slice(row, len(bands))
