@@ -89,7 +89,8 @@ def toxicity_weights(spark: SparkSession, tables_dir: str, documents: DataFrame)
     labels = labels.dropna().where(F.crc32(F.col("id").cast("string")) % 5 != 0).distinct()
     # A bounded number of rows, so the labels can be sent to every task.
     labels = labels.orderBy(F.xxhash64("id"), "id", "label").limit(toxicity.LABELLED_TEXTS)
-    return toxicity.fit(documents.join(F.broadcast(labels), F.col("doc_id") == F.col("id")))
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    return toxicity.fit(texts.join(F.broadcast(labels), "id"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
