@@ -9,7 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.llm import byte_bpe, near_texts, near_vectors, nearest_vectors, ngram_model, packing, part_encoder, quality, repeats, token_files, toxicity
+from chronolake.llm import (
+    byte_bpe,
+    filter_audit,
+    near_texts,
+    near_vectors,
+    nearest_vectors,
+    ngram_model,
+    open_windows,
+    packing,
+    part_encoder,
+    quality,
+    repeats,
+    token_files,
+    toxicity,
+    whitening,
+    word_encoder,
+)
 from chronolake.llm.worker_store import kept
 from chronolake.sources.tables import table_path
 from chronolake.sources.workspace import new_job_dir
@@ -128,3 +144,28 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sha2("kept", 256).alias("kept_sha256"),
     )
     return documents.select("doc_id", repeats.text_key().alias("key")).join(texts, "key").drop("key")
+
+
+def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of all documents' pieces in training sequences of at most 4096 tokens, packed in one pass."""
+    path = word_encoder.tokenizer_path()
+    pieces = open_windows.pack_online(
+        _table(spark, tables_dir, "documents"),
+        lambda: kept(("word tokenizer", path), lambda: word_encoder.from_tokenizer_file(path)),
+    )
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def filter_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language's documents, in every order of the filters."""
+    documents = filter_audit.judged(_table(spark, tables_dir, "documents"))
+    labels = _table(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("id"))
+    labels = labels.agg(F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    return filter_audit.order_report(documents.join(labels, "id", "left"), "ABCDE", losses=["good", "toxic"])
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four components of all embeddings with the largest variance, scaled to unit variance."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
