@@ -1,7 +1,8 @@
-"""Token ids for vocabularies that drop white space, through a cache of already encoded words.
+"""Token ids for vocabularies that drop white space and case, through a cache of already encoded words.
 
 Such a vocabulary never merges across white space, nor from a letter to a comma or
-full stop after it. Texts are cut there, and each different part is encoded once.
+full stop after it. Texts are cut there, and each different part is encoded once;
+parts that differ only in the case of A-Z are the same.
 Parts are looked up by a 64-bit hash, so memory per part stays small.
 """
 
@@ -13,12 +14,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from chronolake.llm.hashing import BLANK, HashIndex, RangeHasher, text_blocks, within
+from chronolake.llm.hashing import BLANK, LOWER, HashIndex, RangeHasher, text_blocks, within
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# A worker's table has room for half of 2**20 parts; when full, it starts anew.
-SLOTS_LOG2 = 20
+# A worker's table has room for half of 2**21 parts; when full, it starts anew.
+SLOTS_LOG2 = 21
+# Stands between words that are encoded as one text, which takes half the time.
+MARK = "~"
 # Longer texts are encoded in stretches that end at white space.
 STRETCH_BYTES = 2_000_000
 
@@ -43,7 +46,7 @@ def parts_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 class WordEncoder:
     """Turns texts into token ids; ``encode_words`` gives the ids of each of many texts without white space."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], slots_log2: int = SLOTS_LOG2):
+    def __init__(self, encode_words: Callable[[list[str]], list[np.ndarray]], slots_log2: int = SLOTS_LOG2):
         self._encode_words = encode_words
         self._slots_log2 = slots_log2
         self._forget()
@@ -62,7 +65,7 @@ class WordEncoder:
         while len(self._ids) < ends[-1]:
             self._ids = np.resize(self._ids, 2 * len(self._ids))
         self._ends[n + 1 : n + 1 + len(parts)] = ends
-        self._ids[used : ends[-1]] = np.concatenate([np.asarray(ids, np.uint32) for ids in found])
+        self._ids[used : ends[-1]] = np.concatenate(found)
         self._index.add(hashes)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -81,7 +84,7 @@ class WordEncoder:
 
     def _encode_block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, ends, first = parts_of(data, offsets)
-        hashes = RangeHasher(data).of(starts, ends)
+        hashes = RangeHasher(data, LOWER).of(starts, ends)
         numbers = self._index.find(hashes)
         if (numbers < 0).any():
             new, at = np.unique(hashes[numbers < 0], return_index=True)
@@ -105,10 +108,33 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def from_tokenizer_file(path: str) -> WordEncoder:
-    """An encoder for a file of the tokenizers library that drops white space; no special tokens are added or read."""
+    """An encoder for a file of the tokenizers library that drops white space and case; no special tokens are added or read."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def ids_of(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    ((mark,),) = ids_of([MARK])
+
+    def encode_words(words: list[str]) -> list[np.ndarray]:
+        plain = [i for i, word in enumerate(words) if MARK not in word]
+        others = [i for i, word in enumerate(words) if MARK in word]
+        found: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(words)
+        for first in range(0, len(plain), 20_000):
+            some = plain[first : first + 20_000]
+            (ids,) = ids_of([f" {MARK} ".join(words[i] for i in some)])
+            ids = np.array(ids, np.uint32)
+            marks = np.flatnonzero(ids == mark)
+            if len(marks) != len(some) - 1:
+                raise ValueError("this tokenizer does not keep words apart")
+            for i, a, b in zip(some, [0, *(marks + 1).tolist()], [*marks.tolist(), len(ids)]):
+                found[i] = ids[a:b]
+        for i, ids in zip(others, ids_of([words[i] for i in others])):
+            found[i] = np.array(ids, np.uint32)
+        return found
+
+    return WordEncoder(encode_words)

@@ -11,7 +11,7 @@ import pytest
 from chronolake.llm import word_encoder
 from chronolake.llm.open_windows import OpenWindows, pack_online, tail_starts
 
-ODD = [None, "", " ", "\n\n", "It's 10,000.5 m.", "a,b.c ,d", "É é tab\there", "no break space", "東京 tokyo", "<|endoftext|>"]
+ODD = [None, "", " ", "\n\n", "It's 10,000.5 m.", "a,b.c ,d", "É é tab\there", "no break space", "東京 tokyo", "<|endoftext|>", "a~b ~ ~~ c"]
 SCHEMA = "doc_id long, text string, key string, ids int, part string, offset int"
 
 
