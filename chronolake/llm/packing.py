@@ -14,16 +14,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronolake.llm.hashing import within
 from chronolake.llm.part_encoder import PartEncoder
 from chronolake.llm.token_files import with_end_id
 from chronolake.sources.workspace import new_job_dir
 
 SEQUENCE_TOKENS = 2048
 
+# The task that a piece comes from, and its place among that task's pieces of the same length.
+NUMBERS = ("piece_task", "piece_nth")
+_NUMBER_FIELDS = [T.StructField(NUMBERS[0], T.IntegerType()), T.StructField(NUMBERS[1], T.LongType())]
+
 
 class GapSums:
     """Which one, two or three of the lengths still available fill a gap exactly.
@@ -111,29 +118,52 @@ def _places(plan: list[tuple[int, tuple[int, ...]]]) -> dict[str, np.ndarray]:
     return dict(zip(("size", "rank", "sequence", "each", "offset"), np.array(runs, np.int64).reshape(-1, 5).T))
 
 
+def number_by_length(batches: Iterator[pa.RecordBatch], size_col: str, capacity: int) -> Iterator[pa.RecordBatch]:
+    """Adds the task and each row's place, from 0, among the task's rows of the same length."""
+    seen = np.zeros(capacity + 1, np.int64)
+    task = TaskContext.get().partitionId()
+    for batch in batches:
+        size = pc.fill_null(batch[size_col].cast(pa.int64()), 0).to_numpy(zero_copy_only=False)
+        size = np.where((size > 0) & (size <= capacity), size, 0)
+        order, found = np.argsort(size, kind="stable"), np.bincount(size, minlength=capacity + 1)
+        nth = np.empty(len(size), np.int64)
+        nth[order] = seen[size[order]] + within(np.zeros(capacity + 1, np.int64), found)
+        seen += found
+        columns = [*batch.columns, pa.array(np.full(len(size), task, np.int32)), pa.array(nth)]
+        yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *NUMBERS])
+
+
 def pack(pieces: DataFrame, size_col: str = "length", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Adds ``sequence_id`` and ``offset``: each piece's sequence and its place there, without gaps from 0.
 
     Every row is one piece of 1 to ``capacity`` tokens; other sizes raise
     ValueError. All columns are kept, but for earlier ones named like the two
     new ones. The rows are first written to the shared job folder, so that a
-    lost executor cannot change which piece has which number.
+    lost executor cannot change which piece has which number. Pieces from
+    :func:`cut_pieces` are numbered already; all of them must be packed.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-    row, part, rank, before, place = (free_name(pieces, x) for x in ("row", "part", "rank", "before", "place"))
+    if not set(NUMBERS) <= set(pieces.columns):
+        schema = T.StructType([*pieces.schema.fields, *_NUMBER_FIELDS])
+        pieces = pieces.mapInArrow(lambda batches: number_by_length(batches, size_col, capacity), schema)
+    columns = [c for c in pieces.columns if c not in NUMBERS]
+    before, place = free_name(pieces, "before"), free_name(pieces, "place")
     folder = new_job_dir(spark, "pieces")
-    numbered = pieces.withColumn(row, F.monotonically_increasing_id())
-    numbered.write.option("compression", "zstd").parquet(folder)  # token ids shrink well
-    # The upper bits of a row's number are the task that wrote it; they split even the most common length.
-    staged = spark.read.parquet(folder).withColumn(part, F.shiftright(row, 33))
-
-    split = staged.groupBy(size_col, part).agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy(size_col).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    split = split.withColumn(before, F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    pieces.write.option("compression", "zstd").parquet(f"{folder}/rows")  # token ids shrink well
+    staged = spark.read.schema(pieces.schema).parquet(f"{folder}/rows")
+
+    task, nth = NUMBERS
+    split = staged.groupBy(size_col, task).agg(F.count(F.lit(1)).alias("n"), (F.max(nth) + 1).alias("numbered"))
+    earlier = Window.partitionBy(size_col).orderBy(task).rowsBetween(Window.unboundedPreceding, -1)
+    split.withColumn(before, F.coalesce(F.sum("n").over(earlier), F.lit(0))).write.parquet(f"{folder}/split")
+    # A table of known size: Spark sends it to every task if it is small, and shuffles otherwise.
+    split = spark.read.parquet(f"{folder}/split")
     counts = {r[0]: r[1] for r in split.groupBy(size_col).agg(F.sum("n")).collect()}
     if any(size is None or not 1 <= size <= capacity for size in counts):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
+    if split.where("n <> numbered").limit(1).count():
+        raise ValueError("some of the pieces that were cut together are missing")
     runs = _places(plan_sequences(counts, capacity))
     run_keys = (runs["size"] << 48) + runs["rank"]
 
@@ -145,12 +175,9 @@ def pack(pieces: DataFrame, size_col: str = "length", capacity: int = SEQUENCE_T
         out = [runs["sequence"][run] + nth, runs["offset"][run] + slot * size]
         return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in out], ["sequence_id", "offset"])
 
-    same = Window.partitionBy(size_col, part).orderBy(row)
-    ranked = staged.join(split.drop("n"), [size_col, part]).withColumn(
-        rank, F.col(before) + F.row_number().over(same) - 1
-    )
-    found = ranked.withColumn(place, placed(size_col, rank))
-    return found.select(*pieces.columns, f"{place}.sequence_id", f"{place}.offset")
+    ranked = staged.join(split.select(size_col, task, before), [size_col, task])
+    found = ranked.withColumn(place, placed(F.col(size_col), F.col(before) + F.col(nth)))
+    return found.select(*columns, f"{place}.sequence_id", f"{place}.offset")
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -174,7 +201,8 @@ def cut_pieces(
 
     All pieces of a cut document have ``longest`` ids, but for the first, which
     has what is left over. Returns the id column, ``piece`` (from 0), ``start``,
-    ``length`` and ``ids`` (little-endian unsigned 32-bit). A null text has just the end id.
+    ``length`` and ``ids`` (little-endian unsigned 32-bit), and the numbers that
+    :func:`pack` needs. A null text has just the end id.
     """
     schema = T.StructType(
         [
@@ -185,6 +213,7 @@ def cut_pieces(
             T.StructField("ids", T.BinaryType()),
         ]
     )
+    names = schema.names
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder().encode
@@ -209,8 +238,11 @@ def cut_pieces(
                             pa.binary(), len(owner), [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(ids)]
                         ),
                     ],
-                    names=schema.names,
+                    names=names,
                 )
                 row += len(sizes)
 
-    return documents.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(pieces, schema)
+    texts = documents.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(
+        lambda batches: number_by_length(pieces(batches), "length", longest), T.StructType([*schema.fields, *_NUMBER_FIELDS])
+    )
