@@ -24,6 +24,7 @@ from chronolake.functions.timekeys import (
     tick_key,
     tick_seconds,
 )
+from chronolake.operators.asof import last_known
 from chronolake.operators.lateness import quantile_summary, timeliness_counts, with_timeliness
 from chronolake.operators.profile import profile_table
 from chronolake.settings import ACCELERATIONS_SCHEMA, FEED_SCHEMAS, ORIGIN, TOPIC_PREFIX
@@ -115,6 +116,21 @@ def feed_union(spark: SparkSession, tables_dir: str, columns: list[str]) -> Data
     return parts[0].unionByName(parts[1])
 
 
+def located(readings: DataFrame, positions: DataFrame, n_stretches: int | None = None) -> DataFrame:
+    """Every reading once, with the last position that its ride had reported by then.
+
+    Positions without a time, latitude or longitude are passed over, and however old
+    a position is, it counts until the ride reports another.
+    """
+    usable = positions.dropna(subset=["recorded_at", "latitude", "longitude"])
+    usable = usable.select("ride_id", "recorded_at", "reading_id", "latitude", "longitude")
+    events = readings.select("reading_id", "ride_id", "recorded_at", "x", "y", "z")
+    found = last_known(events, usable, "ride_id", "recorded_at", "reading_id", "position", n_stretches)
+    return found.select(
+        *events.columns, F.col("position.reading_id").alias("location_id"), "position.latitude", "position.longitude",
+        F.timestamp_diff("MICROSECOND", F.col("position.recorded_at"), F.col("recorded_at")).alias("age_us"))
+
+
 # ---------------------------------------------------------------- queries over a tables folder
 
 
@@ -145,6 +161,11 @@ def snapshot_at(spark: SparkSession, tables_dir: str, key: str = "052.5") -> Dat
     return rows.withColumn("t", canonical_key("t"))
 
 
+def locate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each acceleration was measured: the last position that its ride had reported."""
+    return located(read_feed(spark, tables_dir, "accelerations"), read_feed(spark, tables_dir, "locations"))
+
+
 def key_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys stored in more than one spelling: rows at the key and rows spelled otherwise."""
     rows = feed_union(spark, tables_dir, ["t"]).withColumn("canon", canonical_key("t"))
@@ -433,3 +454,17 @@ STREAM_CATALOG_SQL = f"""
 SELECT feed, {_canon()} AS t, CAST({_tick()} / 10.0 AS DECIMAL(18,1)) AS seconds, count(*) AS n_rows
 FROM ({_BOTH_T}) WHERE {_tick()} IS NOT NULL GROUP BY 1, 2, 3
 """
+
+# The last position of each ride at each reading; of positions at one time, the one with the highest id.
+LOCATED_READINGS_SQL = """
+WITH readings AS (SELECT DISTINCT reading_id, ride_id, recorded_at, x, y, z FROM accelerations),
+positions AS (
+  SELECT ride_id, recorded_at AS seen_at, max(reading_id) AS location_id, arg_max(latitude, reading_id) AS latitude,
+         arg_max(longitude, reading_id) AS longitude
+  FROM locations
+  WHERE recorded_at IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND NOT isnan(latitude) AND NOT isnan(longitude)
+  GROUP BY ALL)
+SELECT r.*, location_id, latitude, longitude, date_diff('microsecond', seen_at, recorded_at) AS age_us
+FROM readings r ASOF LEFT JOIN positions p ON r.ride_id = p.ride_id AND r.recorded_at >= p.seen_at
+"""

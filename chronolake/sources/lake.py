@@ -85,6 +85,20 @@ def replace_partitions(df: DataFrame, root: str, by: str | list[str] = "t", one_
     )
 
 
+def empty_partitions(keys: DataFrame, root: str, schema: T.StructType) -> None:
+    """Leave partitions without rows: their files are replaced by an empty one.
+
+    ``keys`` has one column, named like the partition column, and one row for each
+    partition. They are replaced one by one, so this is for the few time keys
+    that a change can empty.
+    """
+    spark, by = keys.sparkSession, keys.columns[0]
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != by]))
+    for (key,) in keys.distinct().collect():
+        folder = "__HIVE_DEFAULT_PARTITION__" if key is None else key
+        nothing.write.mode("overwrite").parquet(f"{root}/{by}={folder}")
+
+
 def partition_catalog(lake: DataFrame, by: str = "t") -> DataFrame:
     """One row per key of a scanned lake: canonical t, seconds, n_rows, n_files.
 
