@@ -9,7 +9,7 @@ resent copies by id, so publishing again never changes a replica.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,11 +35,12 @@ def _fields(schema: T.StructType) -> list[tuple[str, T.DataType]]:
 
 
 def row_messages(df: DataFrame, schema: T.StructType, topic: str, key: str = "reading_id",
-                 canonical_t: bool = True) -> DataFrame:
-    """``topic, key, value`` of one JSON row message per input row, keyed by ``key``."""
+                 canonical_t: bool = True, also: dict[str, Column] | None = None) -> DataFrame:
+    """``topic, key, value`` of one JSON row message per input row, keyed by ``key``; ``also`` adds columns."""
     overrides = {"t": canonical_key("t")} if canonical_t and "t" in schema.fieldNames() else {}
     value = encode_row_json(_fields(schema), overrides)
-    return df.select(F.lit(topic).alias("topic"), F.col(key).cast("string").alias("key"), value.alias("value"))
+    return df.select(F.lit(topic).alias("topic"), F.col(key).cast("string").alias("key"), value.alias("value"),
+                     *[c.alias(name) for name, c in (also or {}).items()])
 
 
 def due_messages(spark: SparkSession, tables_dir: str, until: str, since: str | None = None,

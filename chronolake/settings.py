@@ -58,6 +58,19 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+# One attempt to send a reading; ``error`` is null if it was acknowledged.
+SEND_SCHEMA = T.StructType(
+    [
+        T.StructField("send_id", T.LongType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("reading", T.StringType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
 # The eight descriptive route names the route lake stores, in lake order.
 ROUTE_NAMES = (
     "airline_alias",

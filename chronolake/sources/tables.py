@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronolake.settings import FEED_SCHEMAS, MESSAGE_SCHEMA
+from chronolake.settings import FEED_SCHEMAS, MESSAGE_SCHEMA, SEND_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,3 +24,8 @@ def read_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log with its declared schema."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "messages"))
+
+
+def read_sends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of attempts to send readings with its declared schema."""
+    return spark.read.schema(SEND_SCHEMA).parquet(table_path(tables_dir, "sends"))

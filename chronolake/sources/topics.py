@@ -9,18 +9,21 @@
   as ``kafka.bootstrap.servers``. Untested here: it needs the connector
   package and a broker.
 
-Kafka assigns offsets itself. The message table assigns them per topic
-partition as the current end offset plus an increasing id, so offsets grow
-within each topic partition (with gaps, as in Kafka) without a global sort.
+Kafka assigns offsets itself. The message table numbers the messages of each
+topic partition without gaps. It keeps the next offsets beside the messages, in
+``_end_offsets``, so a send costs the same however much was sent before. Offsets
+are reserved before the messages are appended: a send that fails in between leaves
+a gap, but no offset is given twice. One job at a time may send to a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronolake.settings import MESSAGE_SCHEMA
 from chronolake.sources.lake import path_exists, stream_parquet
+from chronolake.sources.workspace import new_job_dir
 
 DEFAULT_PARTITIONS = 3
 
@@ -61,21 +64,51 @@ def publish_messages(messages: DataFrame, target: str, transport: str = "parquet
     if transport != "parquet":
         raise ValueError(f"unknown transport {transport!r}")
     part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(int(n_partitions))).cast("int")
-    msgs = msgs.withColumn("partition", part).withColumn("__id", F.monotonically_increasing_id())
-    if path_exists(spark, target):
-        # One row per topic partition: bounded by topics x partitions.
-        base = end_offsets(read_topics(spark, target))
-        msgs = msgs.join(F.broadcast(base), ["topic", "partition"], "left")
-    else:
-        msgs = msgs.withColumn("end_offset", F.lit(None).cast("bigint"))
-    out = msgs.select(
-        "topic",
-        "partition",
-        (F.coalesce(F.col("end_offset"), F.lit(0)) + F.col("__id")).alias("offset"),
-        "key",
-        "value",
-        F.current_timestamp().alias("timestamp"),
-    )
+    _append_numbered(msgs.withColumn("partition", part), target)
+
+
+def _reserved_offsets(spark: SparkSession, target: str) -> tuple[DataFrame, int]:
+    """The next offset of every topic partition of a message table, and how many sends have reserved offsets."""
+    # Two copies take turns, so one is whole while the other is written.
+    copies = [c for c in (f"{target}/_end_offsets/{i}" for i in (0, 1)) if path_exists(spark, f"{c}/_SUCCESS")]
+    if copies:
+        ends = spark.read.parquet(*copies)
+        sends = ends.agg(F.max("sends")).first()[0]
+        return ends.where(F.col("sends") == sends).drop("sends"), sends
+    if path_exists(spark, target):  # messages from before the offsets were kept
+        return end_offsets(read_topics(spark, target)), 0
+    return spark.createDataFrame([], "topic string, partition int, end_offset bigint"), 0
+
+
+def _append_numbered(msgs: DataFrame, target: str) -> None:
+    """Appends messages with consecutive offsets in each topic partition.
+
+    They are staged in order of topic partition within each task, so the number of
+    messages of each task and topic partition tells every message its offset,
+    and no message is shuffled.
+    """
+    spark = msgs.sparkSession
+    staging = new_job_dir(spark, "outgoing")
+    where = ["topic", "partition"]
+    msgs.sortWithinPartitions(*where).withColumn("id", F.monotonically_increasing_id()).write.parquet(staging)
+    # The upper bits of the id are the task, the lower 33 the place in it.
+    staged = spark.read.parquet(staging).withColumn("task", F.shiftright("id", 33))
+    counts = staged.groupBy(*where, "task").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+    earlier = Window.partitionBy(*where).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    ends, sends = _reserved_offsets(spark, target)
+    starts = counts.join(ends, where, "left").fillna(0, ["end_offset"])
+    starts = starts.withColumn("start", F.col("end_offset") + F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    starts.write.parquet(f"{staging}-starts")
+    starts = spark.read.parquet(f"{staging}-starts")
+
+    reserved = ends.unionByName(starts.select(*where, (F.col("start") + F.col("n")).alias("end_offset")))
+    reserved = reserved.groupBy(*where).agg(F.max("end_offset").alias("end_offset"))
+    reserved = reserved.withColumn("sends", F.lit(sends + 1)).coalesce(1)
+    reserved.write.mode("overwrite").parquet(f"{target}/_end_offsets/{(sends + 1) % 2}")
+    # One row for each task and topic partition: Spark broadcasts it if it is small.
+    out = staged.join(starts.select(*where, "task", "first", "start"), [*where, "task"]).select(
+        "topic", "partition", (F.col("start") + F.col("id") - F.col("first")).alias("offset"), "key", "value",
+        F.current_timestamp().alias("timestamp"))
     out.write.mode("append").partitionBy("topic").parquet(target)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-RAW_TABLES = ("routes", "accelerations", "locations", "messages")
+RAW_TABLES = ("routes", "accelerations", "locations", "messages", "sends")
 
 
 def data_dir(name: str) -> str:
