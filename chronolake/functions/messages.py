@@ -3,7 +3,11 @@
 Values travel as UTF-8 JSON bytes. Decoding never fails on content: each
 value is classified as ``null``, ``invalid_utf8``, ``invalid_json``,
 ``snapshot`` (a JSON string holding a column-oriented document), ``row``
-(a JSON object) or ``other_json`` (any other JSON value), and only rows yield fields.
+(a JSON object), ``other_json`` (any other JSON value) or ``too_large`` (for the
+parser), and only rows yield fields.
+
+An object may repeat a name, whose last value counts. Spark's parser accepts that only
+in a session with :data:`REPEATED_NAMES` set.
 """
 
 from __future__ import annotations
@@ -17,7 +21,10 @@ from pyspark.sql import types as T
 # Last element appended when checking that a text holds exactly one JSON value.
 _SENTINEL = "~chronolake-end-of-value~"
 
-# Values beyond this size cannot be parsed; they fail with an error instead of counting as broken.
+# The setting with which Spark's JSON parser accepts objects that repeat a name.
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
+# Values beyond this size cannot be parsed.
 PARSEABLE_BYTES = 127 * 1024 * 1024
 
 NTZ_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -61,13 +68,13 @@ def json_first_char(text: Column | str) -> Column:
 def classify_value(value: Column | str) -> tuple[Column, Column, Column]:
     """Return (status, text, parsed variant) for a binary message value."""
     text = utf8_text(value)
-    parsed = parse_one_json(text)
+    too_large = F.octet_length(_col(value)) > PARSEABLE_BYTES
+    parsed = parse_one_json(F.when(~too_large, text))
     first = json_first_char(text)
-    too_large = F.raise_error(F.lit(f"a message value is over {PARSEABLE_BYTES} bytes and cannot be parsed"))
     status = (
         F.when(_col(value).isNull(), F.lit("null"))
         .when(text.isNull(), F.lit("invalid_utf8"))
-        .when(F.octet_length(_col(value)) > PARSEABLE_BYTES, too_large.cast("string"))
+        .when(too_large, F.lit("too_large"))
         .when(text.rlike(r"^[ \t\r\n]*null[ \t\r\n]*$"), F.lit("other_json"))
         .when(parsed.isNull(), F.lit("invalid_json"))
         .when(first == "{", F.lit("row"))

@@ -166,6 +166,14 @@ def locate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return located(read_feed(spark, tables_dir, "accelerations"), read_feed(spark, tables_dir, "locations"))
 
 
+def export_feed_partition_tsv(spark: SparkSession, tables_dir: str, key: str = "052.5") -> DataFrame:
+    """Export one accelerations partition as one text file led by reading id; return it parsed back."""
+    path = f"{new_job_dir(spark, 'feed-partition-tsv')}/export"
+    rows = lake.canonicalize_keys(read_feed(spark, tables_dir, "accelerations").where(key_equals("t", key)))
+    lake.export_tsv(rows, path, index_col="reading_id", single_file=True)
+    return lake.read_tsv(spark, path, ACCELERATIONS_SCHEMA)
+
+
 def key_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys stored in more than one spelling: rows at the key and rows spelled otherwise."""
     rows = feed_union(spark, tables_dir, ["t"]).withColumn("canon", canonical_key("t"))
@@ -455,6 +463,8 @@ SELECT feed, {_canon()} AS t, CAST({_tick()} / 10.0 AS DECIMAL(18,1)) AS seconds
 FROM ({_BOTH_T}) WHERE {_tick()} IS NOT NULL GROUP BY 1, 2, 3
 """
 
+FEED_PARTITION_EXPORT_SQL = f"SELECT * REPLACE ('052.5' AS t) FROM accelerations WHERE {_tick()} = 525"
+
 # The last position of each ride at each reading; of positions at one time, the one with the highest id.
 LOCATED_READINGS_SQL = """
 WITH readings AS (SELECT DISTINCT reading_id, ride_id, recorded_at, x, y, z FROM accelerations),

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronolake.functions.messages import classify_value, key_text, kind_of, unwrap_json_string, utf8_text, variant_fields
+from chronolake.functions.messages import (
+    REPEATED_NAMES,
+    classify_value,
+    key_text,
+    kind_of,
+    unwrap_json_string,
+    utf8_text,
+    variant_fields,
+)
 from chronolake.functions.timekeys import canonical_key, key_in_range, key_seconds, origin_epoch_micros
 from chronolake.operators import delivery
 from chronolake.operators.lateness import quantile_summary
@@ -39,6 +47,7 @@ PROVENANCE = [
 
 def classified(messages: DataFrame) -> DataFrame:
     """Distinct messages with ``status``, ``text`` (valid UTF-8 value) and ``parsed`` (JSON variant)."""
+    messages.sparkSession.conf.set(REPEATED_NAMES, True)
     status, text, parsed = classify_value("value")
     return distinct_messages(messages).select("*", status.alias("status"), text.alias("text"), parsed.alias("parsed"))
 
@@ -57,7 +66,7 @@ def decode_rows(messages: DataFrame) -> DataFrame:
 
 def quarantine_rows(c: DataFrame) -> DataFrame:
     """Undecodable messages: position, reason, value size and append time."""
-    return c.where(F.col("status").isin("invalid_utf8", "invalid_json")).select(
+    return c.where(F.col("status").isin("invalid_utf8", "invalid_json", "too_large")).select(
         *POSITION, F.col("status").alias("reason"), F.octet_length("value").cast("bigint").alias("n_bytes"), "timestamp")
 
 
@@ -109,8 +118,7 @@ def land_messages(messages: DataFrame, root: str, schema: T.StructType, quaranti
     a key are appended to ``quarantine``. When the replica exists, the partitions
     touched by the new rows (and those holding older copies of the same keys) are
     merged with it and replaced whole, so redelivery leaves it unchanged. A
-    partition whose last row moved away keeps one row without a key, which
-    replaces the old copy and which :func:`read_replica` passes over.
+    partition whose last row moved away is left without rows.
     """
     spark = messages.sparkSession
     c = classified(messages)
@@ -129,17 +137,17 @@ def land_messages(messages: DataFrame, root: str, schema: T.StructType, quaranti
     # Spark broadcasts the touched keys only under its size threshold, and
     # prunes the replica's folders to them at run time.
     prior = existing.join(touched, existing[by].eqNullSafe(touched[by]), "left_semi")
-    prior = prior.where(F.col(key).isNotNull())
     merged = winners(prior.select(*fields, *[f.name for f in PROVENANCE]).unionByName(fresh), key, fields)
     left = merged.select(F.col(by).alias("__by")).distinct()
     emptied = touched.join(left, touched[by].eqNullSafe(left["__by"]), "left_anti")
-    lake.replace_partitions(merged.unionByName(emptied, allowMissingColumns=True), root, by=by, one_file_per_key=False)
+    emptied = spark.createDataFrame(emptied.collect(), emptied.schema)  # time keys, found before their rows go
+    lake.replace_partitions(merged, root, by=by, one_file_per_key=False)
+    lake.empty_partitions(emptied, root, read_schema)
 
 
 def read_replica(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The landed rows; the first field of ``schema`` is their key."""
-    rows = lake.scan_lake(spark, root, schema).select(*schema.fieldNames())
-    return rows.where(F.col(schema.fieldNames()[0]).isNotNull())
+    """The landed rows."""
+    return lake.scan_lake(spark, root, schema).select(*schema.fieldNames())
 
 
 def snapshot_documents(c: DataFrame) -> DataFrame:

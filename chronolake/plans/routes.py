@@ -319,16 +319,20 @@ def profile_route_partition(spark: SparkSession, tables_dir: str, key: str = "00
 def export_refreshed_partition_tsv(spark: SparkSession, tables_dir: str, key: str = "000.7") -> DataFrame:
     """Export one refreshed partition as one text file led by raw position; return it parsed back.
 
-    The refreshed schema carries no position, so the rows come from the
-    same numbering that built the lake, restricted to the key and stamped.
+    The refreshed rows carry no position, so each takes one from the numbered routes
+    that have the same names. Rows alike in all names take theirs in any order.
     """
     work = new_job_dir(spark, "route-partition-tsv")
     root = f"{work}/lake"
     routes = read_routes(spark, tables_dir)
     cut_route_lake(routes, root)
     refresh_route_partitions(spark, root)
-    rows = clean_keyed_routes(routes).where(key_equals("t", key))
-    stamped = rows.withColumn("DateTimeOffset", event_time("t")).select("pos", *STAMPED_COLUMNS)
+    alike = Window.partitionBy(*ROUTE_NAMES)
+    positions = clean_keyed_routes(routes).where(key_equals("t", key))
+    positions = positions.select("pos", *ROUTE_NAMES, F.row_number().over(alike.orderBy("pos")).alias("nth"))
+    rows = lake.scan_partition(spark, root, key, STAMPED_ROUTE_SCHEMA)
+    rows = rows.withColumn("nth", F.row_number().over(alike.orderBy("DateTimeOffset")))
+    stamped = rows.join(positions, [*ROUTE_NAMES, "nth"]).select("pos", *STAMPED_COLUMNS)
     lake.export_tsv(stamped, f"{work}/export", index_col="pos", single_file=True)
     schema = T.StructType([T.StructField("pos", T.LongType())] + list(STAMPED_ROUTE_SCHEMA.fields))
     return lake.read_tsv(spark, f"{work}/export", schema)

@@ -8,7 +8,7 @@ second folder for the same partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,23 +132,39 @@ TSV_OPTIONS = {
 }
 
 
+def tsv_field(name: str, dtype: T.DataType) -> Column:
+    """One value as text: null as nothing, and in quotes if it is empty or would not read back bare."""
+    text = F.col(f"`{name}`").cast("string")
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        micros = F.rpad(F.regexp_extract(text, r"\.(\d+)$", 1), 6, "0")
+        text = F.concat(F.substring_index(text, ".", 1), F.lit("."), micros)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when(text.rlike(r'^$|[\t\n\r"]|^\s|\s$'), quoted).otherwise(text)
+
+
 def export_tsv(df: DataFrame, path: str, index_col: str | None = None, single_file: bool = False) -> None:
     """Write tab-separated text with a header; ``index_col`` leads with a blank name.
 
-    Values holding tabs, quotes or line breaks are quoted with doubled
-    quotes, and outer spaces are kept, so the text reads back exactly with
-    :func:`read_tsv`.
+    Values holding tabs, quotes, line breaks or outer spaces are quoted with doubled
+    quotes, and so is empty text, which sets it apart from null. The text reads back
+    exactly with :func:`read_tsv`. Every file starts with the header; without rows
+    there is one file with the header alone.
     """
-    out = df
+    fields = [f for f in df.schema.fields if f.name != index_col]
+    names = [f.name for f in fields]
     if index_col is not None:
-        rest = [c for c in df.columns if c != index_col]
-        out = df.select(F.col(index_col).alias(""), *rest)
+        fields, names = [df.schema[index_col], *fields], ["", *names]
+    header = df.sparkSession.range(1).select(F.lit("\t".join(names)).alias("line"))
+    line = F.concat_ws("\t", *[tsv_field(f.name, f.dataType) for f in fields])
     if single_file:
-        out = out.coalesce(1)
-    # Empty text is written as a quoted empty field and null as nothing, so
-    # the two stay apart when the file is read back.
-    (out.write.mode("overwrite").options(**TSV_OPTIONS).option("quoteAll", "false")
-     .option("emptyValue", '""').option("nullValue", "").csv(path))
+        lines = header.withColumn("place", F.lit(0)).unionByName(df.select(line.alias("line"), F.lit(1).alias("place")))
+        out = lines.coalesce(1).sortWithinPartitions("place").select("line")
+    else:
+        # The lower 33 bits of the id are the row's place in its task, which writes one file.
+        opens = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+        lines = df.select(F.when(opens, F.concat(F.lit("\t".join(names) + "\n"), line)).otherwise(line).alias("line"))
+        out = header.coalesce(1).unionByName(lines)
+    out.write.mode("overwrite").text(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -38,6 +38,7 @@ def test_a_reading_that_moves_leaves_no_old_copy(spark, tmp_path):
         messages.land_messages(log(spark, value), root, ACCELERATIONS_SCHEMA, bad)
     rows = messages.read_replica(spark, root, ACCELERATIONS_SCHEMA).collect()
     assert [(r["reading_id"], r["t"], r["x"]) for r in rows] == [(7, "051.0", 2.0)]
+    assert spark.read.parquet(root).count() == 1  # any reader of the replica sees one row
 
 
 @pytest.mark.parametrize("order", [(1, 2), (2, 1), (1, 2, 1, 2)])
@@ -82,3 +83,13 @@ def test_refreshing_a_lake_without_its_columns_fails(spark, tmp_path):
     spark.sql("SELECT 'a' AS airline_alias, '000.1' AS t").write.partitionBy("t").parquet(root)
     with pytest.raises(ValueError, match="airline_name"):
         routes.refresh_route_partitions(spark, root)
+
+
+def test_objects_that_repeat_a_name_are_rows_and_huge_values_are_set_aside(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chronolake.functions.messages.PARSEABLE_BYTES", 60)
+    values = log(spark, '{"reading_id":1,"reading_id":2,"t":"050.0"}', json.dumps({"reading_id": 3, "t": "050.0", "x": "1" * 60}))
+    found = sorted((r["offset"], r["status"], r["reading_id"]) for r in messages.decode_rows(values).collect())
+    assert found == [(1, "row", 2), (2, "too_large", None)]
+    assert [(r["offset"], r["reason"]) for r in messages.quarantine_rows(messages.classified(values)).collect()] == [(2, "too_large")]
+    messages.land_messages(values, str(tmp_path / "replica"), ACCELERATIONS_SCHEMA, str(tmp_path / "bad"))
+    assert [r["reading_id"] for r in spark.read.parquet(str(tmp_path / "replica")).collect()] == [2]

@@ -17,6 +17,7 @@ from conftest import data_dir
 from frames import assert_same
 
 from chronolake.plans import feeds, messages, publish, routes
+from chronolake.sources import lake
 
 TABLES = ["sf0.001", "odd"]
 
@@ -136,8 +137,6 @@ def test_generated_keys_only_where_missing(spark, duck_for, tables):
 def test_tsv_keeps_empty_text_apart_from_null(spark, tmp_path):
     from pyspark.sql import types as T
 
-    from chronolake.sources import lake
-    from chronolake.sources.tables import read_routes
 
     schema = T.StructType([T.StructField("pos", T.LongType()), T.StructField("a", T.StringType()),
                            T.StructField("b", T.StringType())])
@@ -148,7 +147,7 @@ def test_tsv_keeps_empty_text_apart_from_null(spark, tmp_path):
     lake.export_tsv(spark.createDataFrame(rows, schema), path, index_col="pos", single_file=True)
     import csv
 
-    text = next(p for p in (tmp_path / "export").iterdir() if p.suffix == ".csv").read_text(encoding="utf-8")
+    text = next(p for p in (tmp_path / "export").iterdir() if p.name.startswith("part-")).read_text(encoding="utf-8")
     assert next(csv.reader(text.splitlines(), delimiter="\t")) == ["", "a", "b"]
     assert sorted(tuple(r) for r in lake.read_tsv(spark, path, schema).collect()) == sorted(rows)
 
@@ -248,3 +247,19 @@ def test_route_compaction_merges_small_files_and_keeps_rows(spark, tmp_path):
              for r in lake.partition_catalog(lake.scan_lake(spark, root, routes.LAKE_SCHEMA)).collect()}
     assert {t: n for t, (n, _) in after.items()} == {t: n for t, (n, _) in before.items()}
     assert all(files == 1 for _, files in after.values())
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_tsv_quotes_only_what_would_not_read_back_bare(spark, tmp_path, single_file):
+    values = [" x ", "a\tb", 'say "hi"', "two\nlines", "", None, "plain", "in side", "\\N"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v string").repartition(3)
+    path = tmp_path / "export"
+    lake.export_tsv(df, str(path), index_col="id", single_file=single_file)
+    files = [f.read_text() for f in path.glob("*.txt")]
+    text = "".join(files)
+    assert all(f.startswith("\tv\n") for f in files) and (len(files) == 1) == single_file
+    for line in ('0\t" x "\n', '1\t"a\tb"\n', '2\t"say ""hi"""\n', '3\t"two\nlines"\n', '4\t""\n', "5\t\n", "6\tplain\n", "7\tin side\n"):
+        assert line in text
+    assert sorted(map(tuple, lake.read_tsv(spark, str(path), df.schema).collect())) == list(enumerate(values))
+    lake.export_tsv(df.where("id < 0"), str(path), index_col="id", single_file=single_file)
+    assert "".join(f.read_text() for f in path.glob("*.txt")) == "\tv\n"
