@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,7 @@ from chronolake.operators import delivery
 from chronolake.operators.lateness import quantile_summary
 from chronolake.operators.snapshots import explode_snapshot, parse_snapshot_doc, snapshot_indexes, snapshot_key
 from chronolake.settings import ACCELERATIONS_SCHEMA, FEED_SCHEMAS, ORIGIN, TOPIC_PREFIX
-from chronolake.sources import lake
+from chronolake.sources import key_index, lake
 from chronolake.sources.tables import read_feed, read_messages
 from chronolake.sources.topics import distinct_messages, end_offsets
 from chronolake.sources.workspace import new_job_dir
@@ -70,13 +70,12 @@ def quarantine_rows(c: DataFrame) -> DataFrame:
         *POSITION, F.col("status").alias("reason"), F.octet_length("value").cast("bigint").alias("n_bytes"), "timestamp")
 
 
-def unlandable_rows(c: DataFrame, key: str) -> DataFrame:
-    """What landing sets aside: undecodable values, JSON that is no row, and rows without ``key``."""
-    no_key = (F.col("status") == "row") & F.try_variant_get("parsed", f"$.{key}", "string").isNull()
-    reason = F.when(F.col("status") == "other_json", F.lit("not_a_row")).when(no_key, F.lit("missing_key"))
-    other = c.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return quarantine_rows(c).unionByName(
-        other.select(*POSITION, "reason", F.octet_length("value").cast("bigint").alias("n_bytes"), "timestamp"))
+def unlandable_reason(landed_key: Column) -> Column:
+    """Why landing sets a message aside: an undecodable value, JSON that is no row, or a row without its key."""
+    status = F.col("status")
+    return (F.when(status.isin("invalid_utf8", "invalid_json", "too_large"), status)
+            .when(status == "other_json", F.lit("not_a_row"))
+            .when((status == "row") & landed_key.isNull(), F.lit("missing_key")))
 
 
 def listing(messages: DataFrame) -> DataFrame:
@@ -112,31 +111,39 @@ def decoded_objects(c: DataFrame, schema: T.StructType) -> DataFrame:
 
 def land_messages(messages: DataFrame, root: str, schema: T.StructType, quarantine: str,
                   key: str = "reading_id", by: str = "t", quarantine_mode: str = "append") -> None:
-    """Land row messages into a replica lake partitioned by ``by``, one row per ``key``.
+    """Land row messages into a replica lake partitioned by ``by``, one row per ``key``, a whole number.
 
     Null values and snapshots are skipped; undecodable values and rows without
-    a key are appended to ``quarantine``. When the replica exists, the partitions
-    touched by the new rows (and those holding older copies of the same keys) are
-    merged with it and replaced whole, so redelivery leaves it unchanged. A
-    partition whose last row moved away is left without rows.
+    a key are appended to ``quarantine``. The partitions touched by the new rows, and
+    those that the index beside the replica names as holding older copies, are
+    merged with them and replaced whole, so redelivery leaves the replica unchanged. Other
+    partitions are not read. A partition whose last row moved away is left without rows.
     """
     spark = messages.sparkSession
-    c = classified(messages)
-    unlandable_rows(c, key).write.mode(quarantine_mode).parquet(quarantine)
+    work = new_job_dir(spark, "landing")
     fields = [f.name for f in schema.fields]
-    rows = decoded_objects(c, schema).where(F.col(key).isNotNull())
-    fresh = winners(rows, key, fields)
+    values = dict(zip(fields, variant_fields(F.col("parsed"), schema)))
+    classified(messages).select(
+        *POSITION, "timestamp", F.octet_length("value").cast("bigint").alias("n_bytes"),
+        unlandable_reason(values[key]).alias("reason"),
+        F.when((F.col("status") == "row") & values[key].isNotNull(), F.struct(*values.values())).alias("row"),
+    ).write.parquet(f"{work}/decoded")  # values are parsed once
+    decoded = spark.read.parquet(f"{work}/decoded")
+    aside = decoded.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "n_bytes", "timestamp")
+    aside.write.mode(quarantine_mode).parquet(quarantine)
+    rows = decoded.where(F.col("row").isNotNull()).select(
+        "row.*", F.col("timestamp").alias("msg_timestamp"), F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"))
+    winners(rows, key, fields).write.parquet(f"{work}/fresh")
+    fresh = spark.read.parquet(f"{work}/fresh")
+
     read_schema = T.StructType([f for f in schema.fields if f.name != by] + PROVENANCE + [schema[by]])
-    if not lake.path_exists(spark, root):
-        lake.write_partitioned(fresh, root, by=by)
+    existing = lake.scan_lake(spark, root, read_schema) if lake.path_exists(spark, root) else None
+    held = key_index.add(fresh.select(key, by), root, existing)
+    if existing is None:
+        lake.replace_partitions(fresh, root, by=by, one_file_per_key=False)
         return
-    existing = lake.scan_lake(spark, root, read_schema)
-    fresh_keys = fresh.select(key)
-    moved = existing.join(fresh_keys, key, "left_semi").select(by)
-    touched = fresh.select(by).union(moved).distinct()
-    # Spark broadcasts the touched keys only under its size threshold, and
-    # prunes the replica's folders to them at run time.
-    prior = existing.join(touched, existing[by].eqNullSafe(touched[by]), "left_semi")
+    touched = fresh.select(by).union(held).distinct()
+    prior = lake.in_partitions(existing, touched, by)
     merged = winners(prior.select(*fields, *[f.name for f in PROVENANCE]).unionByName(fresh), key, fields)
     left = merged.select(F.col(by).alias("__by")).distinct()
     emptied = touched.join(left, touched[by].eqNullSafe(left["__by"]), "left_anti")
@@ -310,10 +317,8 @@ def land_snapshots(messages: DataFrame, root: str, quarantine: str, schema: T.St
         "idx", *schema.fieldNames(), F.col("timestamp").alias("msg_timestamp"), F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"), F.lit(True).alias("__fresh"), canonical_key("t").alias("part"))
     if lake.path_exists(spark, root):
-        touched = fresh.select(F.col("part").alias("__part")).distinct()
         landed = lake.scan_lake(spark, root, snapshot_replica_schema(schema)).withColumn("__fresh", F.lit(False))
-        landed = landed.join(touched, F.col("part").eqNullSafe(F.col("__part")), "left_semi")
-        fresh = fresh.unionByName(landed)
+        fresh = fresh.unionByName(lake.in_partitions(landed, fresh.select("part"), "part"))
     # The message that a whole partition comes from; one landed before counts as its older copy.
     order = F.struct("msg_timestamp", "msg_offset", "msg_partition", "__fresh")
     best = fresh.groupBy(F.col("part").alias("__part")).agg(F.max(order).alias("__best"))

@@ -85,6 +85,20 @@ def replace_partitions(df: DataFrame, root: str, by: str | list[str] = "t", one_
     )
 
 
+# So many partitions are named in a scan's filter; more are found by a join, which may list every folder.
+NAMED_PARTITIONS = 10_000
+
+
+def in_partitions(rows: DataFrame, keys: DataFrame, by: str = "t") -> DataFrame:
+    """Rows of a scanned lake in the partitions that ``keys`` has in its one column; others are not read."""
+    named = keys.distinct().limit(NAMED_PARTITIONS + 1).collect()
+    if len(named) > NAMED_PARTITIONS:
+        keys = keys.select(F.col(keys.columns[0]).alias("__key")).distinct()
+        return rows.join(keys, F.col(by).eqNullSafe(F.col("__key")), "left_semi")
+    wanted = F.col(by).isin([k for (k,) in named if k is not None])
+    return rows.where(wanted | F.col(by).isNull() if any(k is None for (k,) in named) else wanted)
+
+
 def empty_partitions(keys: DataFrame, root: str, schema: T.StructType) -> None:
     """Leave partitions without rows: their files are replaced by an empty one.
 

@@ -40,7 +40,7 @@ def store_routes(routes: DataFrame, arrived: str, batch_id: int, ids_per_range:
     fresh = fresh.withColumn("range", F.floor(F.col("route_id") / F.lit(ids_per_range))).select(*ARRIVED_SCHEMA.fieldNames())
     if lake.path_exists(spark, arrived):
         stored = lake.scan_lake(spark, arrived, ARRIVED_SCHEMA).where(F.col("batch") != batch_id)
-        fresh = fresh.unionByName(stored.join(fresh.select("range").distinct(), "range", "left_semi"))
+        fresh = fresh.unionByName(lake.in_partitions(stored, fresh.select("range"), "range"))
     lake.replace_partitions(fresh, arrived, by="range", one_file_per_key=False)
 
 

@@ -93,3 +93,33 @@ def test_objects_that_repeat_a_name_are_rows_and_huge_values_are_set_aside(spark
     assert [(r["offset"], r["reason"]) for r in messages.quarantine_rows(messages.classified(values)).collect()] == [(2, "too_large")]
     messages.land_messages(values, str(tmp_path / "replica"), ACCELERATIONS_SCHEMA, str(tmp_path / "bad"))
     assert [r["reading_id"] for r in spark.read.parquet(str(tmp_path / "replica")).collect()] == [2]
+
+
+def test_landing_reads_only_the_partitions_and_index_parts_that_it_touches(spark, tmp_path):
+    root, bad = tmp_path / "replica", str(tmp_path / "bad")
+    far = 1 << 30
+    messages.land_messages(log(spark, *[{"reading_id": i * far, "t": f"05{i}.0"} for i in range(4)]), str(root), ACCELERATIONS_SCHEMA, bad)
+    for file in [*root.glob("t=05[03].0/*.parquet"), *root.glob("_index/ids/part=0/*.parquet")]:
+        file.write_bytes(b"not to be read")
+        file.with_name(f".{file.name}.crc").unlink()
+    messages.land_messages(log(spark, (9, {"reading_id": far, "t": "052.0"})), str(root), ACCELERATIONS_SCHEMA, bad)
+    rows = spark.read.parquet(*[str(root / f"t=05{i}.0") for i in (1, 2)]).select("reading_id").collect()
+    assert sorted(r[0] for r in rows) == [far, 2 * far]
+
+
+def test_a_landing_that_failed_halfway_finds_older_copies_when_it_runs_again(spark, tmp_path, monkeypatch):
+    root, bad = str(tmp_path / "replica"), str(tmp_path / "bad")
+    messages.land_messages(log(spark, {"reading_id": 7, "t": "050.0"}), root, ACCELERATIONS_SCHEMA, bad)
+    replace, moved = lake.replace_partitions, log(spark, (5, {"reading_id": 7, "t": "051.0"}))
+
+    def broken(df, path, **options):
+        if path == root:
+            raise OSError("disk full")
+        replace(df, path, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lake, "replace_partitions", broken)
+        with pytest.raises(OSError):
+            messages.land_messages(moved, root, ACCELERATIONS_SCHEMA, bad)
+    messages.land_messages(moved, root, ACCELERATIONS_SCHEMA, bad)
+    assert [(r["reading_id"], r["t"]) for r in messages.read_replica(spark, root, ACCELERATIONS_SCHEMA).collect()] == [(7, "051.0")]
