@@ -478,3 +478,24 @@ positions AS (
 SELECT r.*, location_id, latitude, longitude, date_diff('microsecond', seen_at, recorded_at) AS age_us
 FROM readings r ASOF LEFT JOIN positions p ON r.ride_id = p.ride_id AND r.recorded_at >= p.seen_at
 """
+
+
+def _snapshots_sql(feed: str) -> str:
+    """Every due row of a feed as its partition's snapshot carries it."""
+    every = dict.fromkeys(f.name for name in FEEDS for f in FEED_SCHEMAS[name].fields if f.name != "t")
+    own = {f.name: f.dataType for f in FEED_SCHEMAS[feed].fields}
+
+    def value(c: str) -> str:
+        if c not in own:
+            return f"NULL AS {c}"
+        if c == "recorded_at":
+            return "date_trunc('milliseconds', recorded_at) AS recorded_at"
+        return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if isinstance(own[c], T.DoubleType) else c
+
+    return f"""
+SELECT 'rides-{feed}' AS topic, {_canon()} AS t, row_number() OVER (PARTITION BY {_tick()} ORDER BY reading_id) - 1 AS idx,
+       {", ".join(map(value, every))}
+FROM {feed} WHERE {_tick()} <= 525"""
+
+
+FEED_SNAPSHOTS_SQL = "\nUNION ALL".join(map(_snapshots_sql, FEEDS))

@@ -296,7 +296,8 @@ def land_location_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_topic(spark, tables_dir, "locations")
 
 
-def land_snapshots(messages: DataFrame, root: str, quarantine: str, schema: T.StructType) -> None:
+def land_snapshots(messages: DataFrame, root: str, quarantine: str, schema: T.StructType,
+                   quarantine_mode: str = "append") -> None:
     """Land snapshot documents as replica partitions; the newest snapshot of a key wins whole.
 
     Keys are compared as numbers, and rows without one form a partition of their
@@ -310,7 +311,7 @@ def land_snapshots(messages: DataFrame, root: str, quarantine: str, schema: T.St
     bad = quarantine_rows(c).unionByName(
         s.where(F.col("doc").isNull()).select(*POSITION, F.lit("invalid_snapshot").alias("reason"),
                                              F.octet_length("value").cast("bigint").alias("n_bytes"), "timestamp"))
-    bad.write.mode("append").parquet(quarantine)
+    bad.write.mode(quarantine_mode).parquet(quarantine)
     columns = [(f.name, f.dataType) for f in schema.fields]
     rows = explode_snapshot(s.where(F.col("doc").isNotNull()).select(*POSITION, "timestamp", "doc"), "doc", columns)
     fresh = rows.select(
@@ -572,17 +573,29 @@ SELECT reading_id, differing, len(differing) = 0 AS same FROM (
   JOIN ({LAND_ROW_MESSAGES_SQL}) r USING (reading_id))
 """
 
-# Snapshot rows of the accelerations topic; per t the newest snapshot (append time, then offset) wins whole.
-LAND_SNAPSHOTS_SQL = f"""
-SELECT t, idx, reading_id, ride_id, recorded_at, x, y, z FROM (
-  SELECT "timestamp", "offset", "partition", CAST(i AS BIGINT) AS idx,
-         TRY_CAST(json_extract_string(doc, '$.reading_id."' || i || '"') AS BIGINT) AS reading_id,
-         json_extract_string(doc, '$.ride_id."' || i || '"') AS ride_id,
-         json_extract_string(doc, '$.t."' || i || '"') AS t,
-         epoch_ms(TRY_CAST(json_extract_string(doc, '$.recorded_at."' || i || '"') AS BIGINT)) AS recorded_at,
-         TRY_CAST(json_extract_string(doc, '$.x."' || i || '"') AS DOUBLE) AS x,
-         TRY_CAST(json_extract_string(doc, '$.y."' || i || '"') AS DOUBLE) AS y,
-         TRY_CAST(json_extract_string(doc, '$.z."' || i || '"') AS DOUBLE) AS z
-  FROM ({_SNAPSHOT_INDEXES_SQL}) WHERE topic = 'rides-accelerations')
-QUALIFY dense_rank() OVER (PARTITION BY t ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) = 1
+
+def _landed_snapshots_sql(feed: str) -> str:
+    """Snapshot rows of a topic; per time key, the newest snapshot (append time, then offset) wins whole."""
+    def value(f: T.StructField) -> str:
+        text = f"""json_extract_string(doc, '$.{f.name}."' || i || '"')"""
+        if isinstance(f.dataType, T.TimestampNTZType):
+            return f"epoch_ms(TRY_CAST({text} AS BIGINT)) AS {f.name}"
+        kind = {"long": "BIGINT", "double": "DOUBLE"}.get(f.dataType.typeName())
+        return f"TRY_CAST({text} AS {kind}) AS {f.name}" if kind else f"{text} AS {f.name}"
+
+    fields = FEED_SCHEMAS[feed].fields
+    return f"""
+SELECT idx, {", ".join(f.name for f in fields)} FROM (
+  SELECT "timestamp", "offset", "partition", CAST(i AS BIGINT) AS idx, {", ".join(map(value, fields))}
+  FROM ({_SNAPSHOT_INDEXES_SQL}) WHERE topic = '{TOPIC_PREFIX}-{feed}')
+QUALIFY dense_rank() OVER (PARTITION BY {_KEY_TICK.format(c='t')} ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) = 1
+"""
+
+
+LAND_SNAPSHOTS_SQL = _landed_snapshots_sql("accelerations")
+LAND_LOCATION_SNAPSHOTS_SQL = _landed_snapshots_sql("locations")
+
+LAND_BOTH_SNAPSHOTS_SQL = f"""
+SELECT 'rides-accelerations' AS topic, * FROM ({LAND_SNAPSHOTS_SQL})
+UNION ALL BY NAME SELECT 'rides-locations' AS topic, * FROM ({LAND_LOCATION_SNAPSHOTS_SQL})
 """
