@@ -43,6 +43,14 @@ def row_position(df: DataFrame, order_by: str, out: str = "pos", n_ranges: int |
     )
 
 
+def position_within(df: DataFrame, by: str, order_by: str, out: str = "idx") -> DataFrame:
+    """Number the rows of each ``by`` 0, 1, 2, ... in ascending ``order_by`` order, however many there are of one."""
+    numbered = row_position(df.withColumn("__order", F.struct(by, order_by)), "__order", "__pos").drop("__order")
+    starts = numbered.groupBy(F.col(by).alias("__by")).agg(F.min("__pos").alias("__first"))
+    found = numbered.join(starts, F.col(by).eqNullSafe(F.col("__by")))
+    return found.withColumn(out, F.col("__pos") - F.col("__first")).drop("__by", "__first", "__pos")
+
+
 def bucket_rows(df: DataFrame, pos: str = "pos", size: int = 600, out: str = "bucket") -> DataFrame:
     """Put each run of ``size`` consecutive positions into one bucket (second)."""
     return df.withColumn(out, F.floor(F.col(pos) / F.lit(int(size))).cast("bigint"))
