@@ -54,7 +54,11 @@ def classified(messages: DataFrame) -> DataFrame:
 
 def decode_rows(messages: DataFrame) -> DataFrame:
     """Every distinct message with its status and the reading fields of row messages."""
-    c = classified(messages)
+    return decoded_fields(classified(messages))
+
+
+def decoded_fields(c: DataFrame) -> DataFrame:
+    """The status and reading fields of classified messages."""
     is_row = F.col("status") == "row"
     fields = [F.when(is_row, f).alias(name)
               for f, name in zip(variant_fields(F.col("parsed"), ROW_FIELDS), ROW_FIELDS.fieldNames())]

@@ -4,17 +4,19 @@ Every job reads its topics from the earliest offset with a checkpoint, and
 is run with an availableNow trigger (see :mod:`chronolake.streaming.runner`):
 a run catches up and stops, the next run with the same checkpoint resumes.
 
-Exactly-once output comes from one of two Spark mechanisms:
+Exactly-once output comes from two mechanisms:
 
-* stateful de-duplication or aggregation keyed by message position, kept in
-  the checkpoint's state store, so a message repeated in a later batch (or
-  replayed after a restart) is seen once;
+* intervals of the offsets that earlier batches had, kept beside the checkpoint,
+  so a message repeated in a later batch (or replayed after a restart) is seen
+  once, while the state stays small;
 * ``foreachBatch`` writers that overwrite a folder named after the batch id,
   so a batch replayed after a failure replaces its own output.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from chronolake.functions.timekeys import key_in_range
 from chronolake.plans.messages import (
     FEED_TOPICS,
     POSITION,
-    decode_rows,
+    decoded_fields,
     land_messages,
     listing,
     quarantine_rows,
@@ -31,9 +33,11 @@ from chronolake.plans.messages import (
 )
 from chronolake.plans.publish import FEEDS, row_messages, topic_name
 from chronolake.settings import ACCELERATIONS_SCHEMA, FEED_SCHEMAS, TOPIC_PREFIX
+from chronolake.sources import small_state
 from chronolake.sources.tables import table_path
 from chronolake.sources.topics import end_offsets, publish_messages, read_topics, read_topics_stream
 from chronolake.sources.workspace import new_job_dir
+from chronolake.streaming import seen_offsets
 from chronolake.streaming.lake_streams import feed_stream
 from chronolake.streaming.runner import overwrite_table, run_available
 
@@ -42,14 +46,18 @@ def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
-def distinct_stream(messages: DataFrame) -> DataFrame:
-    """Messages seen for the first time: state keyed by (topic, partition, offset).
+def each_message_once(messages: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Hand ``write`` the messages of each batch that no earlier one had, then remember their offsets.
 
-    The state holds one entry per message position. On a cluster, use the
-    RocksDB state store provider so it lives on local disk and in the
-    checkpoint rather than in executor memory.
+    The offsets lie beside the checkpoint, so a restart goes on from them.
     """
-    return messages.dropDuplicates(POSITION)
+    seen = f"{checkpoint.rstrip('/')}-seen"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write(seen_offsets.unseen(batch, seen, batch_id), batch_id)
+        seen_offsets.remember(batch, seen, batch_id)
+
+    run_available(messages.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
 
 
 def follow_topics(messages: DataFrame, out: str, checkpoint: str) -> None:
@@ -58,24 +66,24 @@ def follow_topics(messages: DataFrame, out: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         listing(batch).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
 
-    run_available(distinct_stream(messages).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    each_message_once(messages, checkpoint, write)
 
 
 def decode_with_quarantine(messages: DataFrame, out: str, quarantine: str, checkpoint: str) -> None:
     """Decode new messages into ``out``; undecodable ones also go to ``quarantine``.
 
-    The batch is cached because it feeds two writes.
+    The classified batch is cached because it feeds two writes.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         c = classified(batch).persist()
         try:
-            decode_rows(c.select(*batch.columns)).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+            decoded_fields(c).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
             quarantine_rows(c).write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
         finally:
             c.unpersist()
 
-    run_available(distinct_stream(messages).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    each_message_once(messages, checkpoint, write)
 
 
 def keep_end_offsets(messages: DataFrame, table: str, checkpoint: str) -> None:
@@ -87,17 +95,25 @@ def keep_end_offsets(messages: DataFrame, table: str, checkpoint: str) -> None:
 def keep_delivery_report(messages: DataFrame, table: str, checkpoint: str) -> None:
     """Maintain the read-back receipt per topic partition as a table.
 
-    Messages are de-duplicated by position before counting, so an exact
-    repeat arriving in a later batch is counted once.
+    Every message position counts once, even if an exact repeat arrives in a later batch.
+    Each batch adds to the receipts so far, of which there is one per topic partition.
     """
-    report = distinct_stream(messages).groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-        F.max("timestamp").alias("last_timestamp"),
-    )
-    run_available(report.writeStream.outputMode("complete")
-                  .foreachBatch(overwrite_table(table)).option("checkpointLocation", checkpoint))
+    so_far = f"{checkpoint.rstrip('/')}-receipts"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select("topic", "partition", F.lit(1).cast("bigint").alias("n_messages"), F.col("offset").alias("first_offset"),
+                           F.col("offset").alias("last_offset"), F.col("timestamp").alias("last_timestamp"))
+        earlier, _ = small_state.read_before(batch.sparkSession, so_far, batch_id, new.schema)
+        report = new.unionByName(earlier).groupBy("topic", "partition").agg(
+            F.sum("n_messages").alias("n_messages"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.max("last_timestamp").alias("last_timestamp"),
+        )
+        small_state.write_version(report, so_far, batch_id)
+        small_state.read_before(batch.sparkSession, so_far, batch_id + 1, new.schema)[0].write.mode("overwrite").parquet(table)
+
+    each_message_once(messages, checkpoint, write)
 
 
 def land_messages_stream(messages: DataFrame, root: str, schema, quarantine: str, checkpoint: str,
