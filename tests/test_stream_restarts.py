@@ -55,11 +55,11 @@ def test_lake_stream_resumes_without_loss_or_repeats(spark, duck_for, tmp_path,
 def test_refresh_stream_rebuilds_partitions_spanning_arrivals(spark, duck_for, tmp_path, tables):
     tables_dir = data_dir(tables)
     source = tmp_path / "incoming"
-    target, staging, checkpoint = (str(tmp_path / n) for n in ("lake", "staging", "checkpoint"))
+    target, checkpoint = str(tmp_path / "lake"), str(tmp_path / "checkpoint")
     for i, part in enumerate(_arrivals(f"{tables_dir}/accelerations.parquet", "t")):
         _deliver(source, part, i)
-        stream_refresh(spark, str(source), target, staging, checkpoint)
-    stream_refresh(spark, str(source), target, staging, checkpoint)
+        stream_refresh(spark, str(source), target, checkpoint)
+    stream_refresh(spark, str(source), target, checkpoint)
     out = lake.scan_lake(spark, target, STAMPED_ACCELERATIONS_SCHEMA)
     assert_same(out.select(*columns_of(STAMPED_ACCELERATIONS_SCHEMA)), duck_for(tables_dir), feeds.STREAM_REFRESH_SQL)
     files = out.selectExpr("t", "_metadata.file_path AS f").groupBy("t").agg({"f": "approx_count_distinct"})
