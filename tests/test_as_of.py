@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chronolake.operators.asof import last_known
+from chronolake.operators.asof import last_known, with_previous
 from chronolake.plans.feeds import located
 from chronolake.settings import ACCELERATIONS_SCHEMA, LOCATIONS_SCHEMA
 
@@ -61,3 +61,12 @@ def test_without_facts_or_events(spark, feeds):
     nowhere = spark.createDataFrame([], LOCATIONS_SCHEMA)
     assert [r["location_id"] for r in located(readings, nowhere).collect()] == [None] * 3
     assert located(readings.limit(0), nowhere).collect() == []
+
+
+@pytest.mark.parametrize("stretches", [1, 9])
+def test_each_row_has_the_one_before_it(spark, stretches):
+    df = spark.range(500).select("id", F.when(F.col("id") % 10 > 0, "hot").otherwise("cold").alias("k"), (F.col("id") * 77 % 501).alias("at"))
+    found = with_previous(df, "k", ["at"], n_stretches=stretches).collect()
+    for key in ("hot", "cold"):
+        rows = sorted((r for r in found if r["k"] == key), key=lambda r: r["at"])
+        assert [r["previous"] and r["previous"]["id"] for r in rows] == [None, *[r["id"] for r in rows[:-1]]]
