@@ -14,9 +14,9 @@ shares what it discounts evenly among all known words and one unknown word.
 
 from __future__ import annotations
 
-import glob
 import os
 import uuid
+from collections import OrderedDict
 from collections.abc import Callable, Iterator
 from urllib.parse import urlparse
 
@@ -32,6 +32,8 @@ from chronolake.sources.workspace import new_job_dir
 
 # Text that one shard stands for. Sets how many shards there are, not what is counted.
 SHARD_BYTES = 8_000_000
+# Files of a model that a worker keeps mapped at once; each mapping holds a file handle.
+MAPPED_FILES = 400
 # Tokens after which a counting task sends on what it has.
 TOKENS_AT_ONCE = 3_000_000
 
@@ -262,8 +264,7 @@ class Model:
 
     def __init__(self, folder: str, shards: int, totals: dict[str, int]):
         self.shards, self.totals = shards, totals
-        self._pairs = self._open(f"{folder}/pairs-", np.uint32)
-        self._words = self._open(f"{folder}/words-", U64)
+        self._folder, self._mapped = folder, OrderedDict()
         self._pair_off = discounts([totals.get(f"pairs{n}", 0) for n in range(1, 5)])
         self._word_off = discounts([totals.get(f"before{n}", 0) for n in range(1, 5)])
         known = [totals.get(f"before{n}", 0) for n in range(1, 6)]
@@ -271,10 +272,16 @@ class Model:
         distinct = max(totals.get("before", 0), 1)
         self._unknown = (taken / distinct if taken else 1.0) / (totals.get("words", 0) + 1)
 
-    @staticmethod
-    def _open(prefix: str, kind: type) -> dict[int, np.ndarray]:
-        paths = {int(p[len(prefix) :]): p for p in glob.glob(f"{prefix}*") if p[len(prefix) :].isdigit()}
-        return {k: np.memmap(p, kind, "r") for k, p in paths.items() if os.path.getsize(p)}
+    def _shard(self, name: str, shard: int, kind: type) -> np.ndarray | None:
+        """A shard's arrays, or None if it has none. The one not used for longest makes room for a new one."""
+        path = f"{self._folder}/{name}-{shard:06}"
+        if path not in self._mapped:
+            if len(self._mapped) >= MAPPED_FILES:
+                self._mapped.popitem(last=False)
+            filled = os.path.exists(path) and os.path.getsize(path)
+            self._mapped[path] = np.memmap(path, kind, "r") if filled else None
+        self._mapped.move_to_end(path)
+        return self._mapped[path]
 
     def _shard_edges(self, keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
         shard = ((keys >> LOW) * U64(self.shards) >> LOW).astype(np.int64)
@@ -285,7 +292,7 @@ class Model:
         """The fields of each word, for distinct keys in order; zeros for unknown words."""
         out = np.zeros((len(WORD_FIELDS), len(keys)))
         for k, a, b in self._shard_edges(keys):
-            if (data := self._words.get(k)) is None:
+            if (data := self._shard("words", k, U64)) is None:
                 continue
             n = len(data) // (1 + len(WORD_FIELDS))
             at = np.minimum(np.searchsorted(data[:n], keys[a:b]), n - 1)
@@ -297,7 +304,7 @@ class Model:
         """How often each pair was seen, for mixed keys in order."""
         out = np.zeros(len(keys))
         for k, a, b in self._shard_edges(keys):
-            if (data := self._pairs.get(k)) is None:
+            if (data := self._shard("pairs", k, np.uint32)) is None:
                 continue
             n = len(data) // 2
             wanted = _within_shard(keys[a:b], self.shards)
