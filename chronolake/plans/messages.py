@@ -578,8 +578,8 @@ SELECT reading_id, differing, len(differing) = 0 AS same FROM (
 """
 
 
-def _landed_snapshots_sql(feed: str) -> str:
-    """Snapshot rows of a topic; per time key, the newest snapshot (append time, then offset) wins whole."""
+def snapshot_values_sql(feed: str) -> str:
+    """Every row of a topic's snapshots, with the message's position and time."""
     def value(f: T.StructField) -> str:
         text = f"""json_extract_string(doc, '$.{f.name}."' || i || '"')"""
         if isinstance(f.dataType, T.TimestampNTZType):
@@ -587,11 +587,16 @@ def _landed_snapshots_sql(feed: str) -> str:
         kind = {"long": "BIGINT", "double": "DOUBLE"}.get(f.dataType.typeName())
         return f"TRY_CAST({text} AS {kind}) AS {f.name}" if kind else f"{text} AS {f.name}"
 
-    fields = FEED_SCHEMAS[feed].fields
     return f"""
-SELECT idx, {", ".join(f.name for f in fields)} FROM (
-  SELECT "timestamp", "offset", "partition", CAST(i AS BIGINT) AS idx, {", ".join(map(value, fields))}
-  FROM ({_SNAPSHOT_INDEXES_SQL}) WHERE topic = '{TOPIC_PREFIX}-{feed}')
+SELECT "timestamp", "offset", "partition", CAST(i AS BIGINT) AS idx, {", ".join(map(value, FEED_SCHEMAS[feed].fields))}
+FROM ({_SNAPSHOT_INDEXES_SQL}) WHERE topic = '{TOPIC_PREFIX}-{feed}'
+"""
+
+
+def _landed_snapshots_sql(feed: str) -> str:
+    """Snapshot rows of a topic; per time key, the newest snapshot (append time, then offset) wins whole."""
+    return f"""
+SELECT idx, {", ".join(FEED_SCHEMAS[feed].fieldNames())} FROM ({snapshot_values_sql(feed)})
 QUALIFY dense_rank() OVER (PARTITION BY {_KEY_TICK.format(c='t')} ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) = 1
 """
 

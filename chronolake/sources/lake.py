@@ -8,6 +8,8 @@ second folder for the same partition.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,19 +101,26 @@ def in_partitions(rows: DataFrame, keys: DataFrame, by: str = "t") -> DataFrame:
     return rows.where(wanted | F.col(by).isNull() if any(k is None for (k,) in named) else wanted)
 
 
+# Partitions that are emptied at the same time.
+JOBS_AT_ONCE = 16
+
+
 def empty_partitions(keys: DataFrame, root: str, schema: T.StructType) -> None:
     """Leave partitions without rows: their files are replaced by an empty one.
 
     ``keys`` has one column, named like the partition column, and one row for each
-    partition. They are replaced one by one, so this is for the few time keys
-    that a change can empty.
+    partition. Each is a small job of its own, and several run at once.
     """
     spark, by = keys.sparkSession, keys.columns[0]
     nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != by]))
-    for (key,) in keys.distinct().collect():
+
+    def empty(key: str | None) -> None:
         folder = "__HIVE_DEFAULT_PARTITION__" if key is None else key
         nothing.write.mode("overwrite").parquet(f"{root}/{by}={folder}")
 
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        list(pool.map(empty, [key for (key,) in keys.distinct().collect()]))
+
 
 def partition_catalog(lake: DataFrame, by: str = "t") -> DataFrame:
     """One row per key of a scanned lake: canonical t, seconds, n_rows, n_files.
