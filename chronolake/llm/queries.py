@@ -31,13 +31,15 @@ from chronolake.sources.tables import table_path
 from chronolake.sources.workspace import new_job_dir
 
 
-# Rows that go to a Python worker at once. Texts are long, so fewer than Spark's default fit in memory.
+# Rows and bytes that go to a Python worker at once. Texts are long, so fewer than Spark's default fit in memory.
 ROWS_PER_BATCH = 1000
+BYTES_PER_BATCH = 16 << 20
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of the folder; from then on the session sends its rows to Python workers in small batches."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
