@@ -73,7 +73,8 @@ def restore_feeds_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         restore_feed(log, f"{work}/{feed}", schema, f"{work}/quarantine-{feed}")
         rows = lake.scan_lake(spark, f"{work}/{feed}", restored_schema(schema))
         parts.append(rows.select(F.lit(feed).alias("feed"), *schema.fieldNames(), "origin"))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    columns = dict.fromkeys(name for feed in FEEDS for name in FEED_SCHEMAS[feed].fieldNames())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select("feed", *columns, "origin")
 
 
 # ---------------------------------------------------------------- SQL stating the result (DuckDB dialect)
