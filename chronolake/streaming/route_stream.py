@@ -73,7 +73,7 @@ def stream_refresh_routes(spark: SparkSession, source: str, root: str, arrived:
     ``arrived`` is the store of routes, as the lake's own rows no longer have their ids.
     Every batch leaves the lake as if all routes had come at once, and one that is
     repeated after a failure changes nothing. A source without one of the stored
-    names fails. Partitions that lose their last row are left with an empty file.
+    names fails. Partitions that lose their last row are left without any.
     """
     schema = spark.read.parquet(source).schema
 
@@ -87,7 +87,7 @@ def stream_refresh_routes(spark: SparkSession, source: str, root: str, arrived:
         stamped = stamp_routes(keyed.withColumn("t", format_key("bucket", "slot")), origin)
         lake.replace_partitions(stamped, root)
         kept = lake.scan_lake(spark, root, STAMPED_ROUTE_SCHEMA).where(key_tick("t") >= first * SLOTS)
-        lake.empty_partitions(kept.select("t").distinct().join(stamped.select("t"), "t", "left_anti"), root, STAMPED_ROUTE_SCHEMA)
+        lake.empty_partitions(kept.select("t").distinct().join(stamped.select("t"), "t", "left_anti"), root)
 
     stream = lake.stream_parquet(spark, source, schema, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint))
