@@ -39,3 +39,11 @@ def test_opening_and_emptying_take_few_jobs_and_tasks(spark, tmp_path):
     # An emptied partition takes rows again.
     lake.replace_partitions(rows.where("id = 200"), root)
     assert lake.scan_partition(spark, root, "200.0", schema).count() == 1
+
+
+def test_one_text_file_is_still_read_by_many_tasks(spark, tmp_path):
+    before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    lake.export_tsv(spark.range(0, 1000, 1, 12).where("id % 100 = 0"), str(tmp_path / "text"), single_file=True)
+    assert work_since(spark, before)[1] >= 12
+    assert len(list((tmp_path / "text").glob("part-*"))) == 1
+    assert spark.read.text(str(tmp_path / "text")).count() == 11
