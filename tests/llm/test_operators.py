@@ -227,14 +227,21 @@ def test_quality_keeps_clean_text_and_drops_noise(spark):
     assert untrusted.where("not quality.kept").isEmpty()
 
 
-def test_quality_thresholds_use_all_trusted_text_of_a_language(spark, monkeypatch):
-    monkeypatch.setattr(quality, "TRUSTED_DOCUMENTS", 200)
+def test_quality_learns_from_all_trusted_text_but_a_fifth(spark, monkeypatch):
+    learned, train = [], ngram_model.train
+    monkeypatch.setattr(ngram_model, "train", lambda texts: learned.append(texts.count()) or train(texts))
+    df = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.lit("en").alias("lang"))
+    assert quality.with_quality(df, df.select("doc_id")).where("quality.kept").count() == 30_000
+    assert 23_500 < learned[0] < 24_500
+
+
+def test_quality_thresholds_use_all_trusted_text_of_a_language(spark):
     pick, common, rare = random.Random(13), words(14, 60), [f"{w}q" for w in words(15, 60)]
-    rows = [(i, " ".join(pick.choices(rare if i % 20 == 0 else common, k=60)), "fr" if i % 20 == 0 else "en", None, 1) for i in range(3000)]
+    rows = [(i, " ".join(pick.choices(rare if i % 20 == 0 else common, k=60)), "fr" if i % 20 == 0 else "en", None, 1) for i in range(6000)]
     df = spark.createDataFrame(rows, SCHEMA)
     judged = quality.with_quality(df, df.select("doc_id")).select("lang", "quality.*").collect()
     assert len({r["threshold"] for r in judged}) == 2
-    assert sum(r["kept"] for r in judged if r["lang"] == "fr") >= 145
+    assert sum(r["kept"] for r in judged if r["lang"] == "fr") >= 290
 
 
 def test_toxicity_is_learned_for_unseen_texts(spark):
