@@ -311,6 +311,13 @@ def test_nearest_vectors_are_found_among_many_stretches(spark, monkeypatch, limi
     assert np.mean([r["vec_id"] in nearest[r["query_id"] // 40] for r in rows]) >= 0.9
 
 
+def test_candidates_of_a_query_do_not_multiply_with_the_table():
+    seen = {n: orderings * min(cuts, 2 * reach + 1) for n in (1, 10_000, 50_000, 10**6, 3 * 10**6)
+            for orderings, cuts, reach in [nearest_vectors.layout(n)]}
+    assert seen[1] == seen[10_000] == seen[50_000]
+    assert seen[10**6] == seen[3 * 10**6] <= 48
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = nearest_vectors.hilbert_keys(cells, 3)
