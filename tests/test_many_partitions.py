@@ -47,3 +47,19 @@ def test_one_text_file_is_still_read_by_many_tasks(spark, tmp_path):
     assert work_since(spark, before)[1] >= 12
     assert len(list((tmp_path / "text").glob("part-*"))) == 1
     assert spark.read.text(str(tmp_path / "text")).count() == 11
+
+
+def test_compaction_leaves_single_files_alone(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    rows = spark.range(40).select("id", F.format_string("%03d.0", F.col("id") % 4).alias("t"))
+    lake.write_partitioned(rows, root, one_file_per_key=True)
+    rows.where("t = '001.0'").withColumn("id", F.col("id") + 100).write.partitionBy("t").mode("append").parquet(root)
+    files = lambda: {f.parent.name: {g.name for g in f.parent.glob("part-*")} for f in (tmp_path / "lake").glob("t=*/part-*")}
+    before = files()
+    stored = lake.scan_lake(spark, root, rows.schema)
+    lake.compact_partitions(stored, root)
+    after = files()
+    assert len(before["t=001.0"]) > 1 and {len(names) for names in after.values()} == {1}
+    assert [k for k in before if before[k] != after[k]] == ["t=001.0"]
+    found = lake.scan_lake(spark, root, rows.schema)
+    assert sorted(r["id"] for r in found.collect()) == sorted([*range(40), *range(101, 141, 4)])
