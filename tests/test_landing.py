@@ -123,3 +123,14 @@ def test_a_landing_that_failed_halfway_finds_older_copies_when_it_runs_again(spa
             messages.land_messages(moved, root, ACCELERATIONS_SCHEMA, bad)
     messages.land_messages(moved, root, ACCELERATIONS_SCHEMA, bad)
     assert [(r["reading_id"], r["t"]) for r in messages.read_replica(spark, root, ACCELERATIONS_SCHEMA).collect()] == [(7, "051.0")]
+
+
+def test_snapshots_are_taken_apart_once(spark, tmp_path, monkeypatch):
+    written = []
+    replace = lake.replace_partitions
+    monkeypatch.setattr(lake, "replace_partitions", lambda df, *a, **k: (written.append(df), replace(df, *a, **k)))
+    root = str(tmp_path / "replica")
+    messages.land_snapshots(log(spark, json.dumps(snapshot("050.0", 1, 2))), root, str(tmp_path / "bad"), ACCELERATIONS_SCHEMA)
+    (rows,) = written
+    assert "from_json" not in rows._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert sorted(r["reading_id"] for r in spark.read.parquet(root).collect()) == [1, 2]
