@@ -63,3 +63,41 @@ def test_compaction_leaves_single_files_alone(spark, tmp_path):
     assert [k for k in before if before[k] != after[k]] == ["t=001.0"]
     found = lake.scan_lake(spark, root, rows.schema)
     assert sorted(r["id"] for r in found.collect()) == sorted([*range(40), *range(101, 141, 4)])
+
+
+def test_writing_takes_several_tasks_a_core(spark, tmp_path):
+    # 1 MB of rows in 300 folders, from two tasks.
+    rows = spark.range(0, 30_000, 1, 2).select(F.md5(F.col("id").cast("string")).alias("text"), F.format_string("%03d.0", F.col("id") % 300).alias("t"))
+    settings = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.minPartitionNum": None}
+    usual = {name: spark.conf.get(name, None) for name in settings}
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        for write in (lake.write_partitioned, lake.replace_partitions):
+            before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+            write(rows, str(tmp_path / write.__name__))
+            assert work_since(spark, before)[1] >= 8
+            assert len(list((tmp_path / write.__name__).glob("t=*/part-*"))) == 300
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual["spark.sql.shuffle.partitions"])
+    assert {name: spark.conf.get(name, None) for name in settings} == usual
+
+
+def test_one_partition_is_found_without_opening_the_others(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    keys = [f"{i:03d}.5" for i in range(100)] + ["52.5", "7", "007.0", "17.0", "1052.5", "other"]
+    rows = spark.createDataFrame(list(enumerate(keys)), SCHEMA)
+    lake.write_partitioned(rows, root)
+    for key, want in {"052.5": [52, 100], "52.5": [52, 100], "7": [101, 102], "7.0": [101, 102], "1052.5": [104]}.items():
+        before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        found = lake.scan_partition(spark, root, key, rows.schema)
+        assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) == before  # no job lists folders
+        assert sorted(r["id"] for r in found.collect()) == want
+    assert lake.scan_partition(spark, root, "300.1", rows.schema).collect() == []
+
+
+def test_stored_columns_and_key_texts_are_kept(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    lake.write_partitioned(spark.createDataFrame([(1, "052.5"), (2, "52.5")], SCHEMA), root)
+    stored = lake.scan_stored(spark, root)
+    assert dict(stored.dtypes) == {"id": "bigint", "t": "string"}
+    assert sorted((r["id"], r["t"]) for r in stored.collect()) == [(1, "052.5"), (2, "52.5")]
