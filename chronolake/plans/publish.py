@@ -143,8 +143,7 @@ ROUTE_REPLICA_SCHEMA = T.StructType(
 
 def replicate_routes(spark: SparkSession, routes: DataFrame, work: str, topic: str = f"{TOPIC_PREFIX}-routes") -> None:
     """Build the route lake, publish its rows keyed by route_id and land them in a replica."""
-    route_plans.cut_route_lake(routes, f"{work}/lake")
-    source = route_plans.read_route_lake(spark, f"{work}/lake").select(*ROUTE_REPLICA_SCHEMA.fieldNames())
+    source = route_plans.cut_route_lake(routes, f"{work}/lake").select(*ROUTE_REPLICA_SCHEMA.fieldNames())
     table = f"{work}/messages"
     publish_messages(row_messages(source, ROUTE_REPLICA_SCHEMA, topic, key="route_id", canonical_t=False), table)
     land_messages(read_topics(spark, table, [topic]), f"{work}/replica", ROUTE_REPLICA_SCHEMA,

@@ -1,10 +1,14 @@
-"""What a lake costs with many partitions. All rows are made up for these tests."""
+"""What a lake costs with many partitions. Rows are made up for these tests, except the routes."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
+from chronolake.plans import publish
 from chronolake.sources import lake
+from chronolake.sources.tables import read_routes
 
 SCHEMA = "id bigint, t string"
 
@@ -101,3 +105,12 @@ def test_stored_columns_and_key_texts_are_kept(spark, tmp_path):
     stored = lake.scan_stored(spark, root)
     assert dict(stored.dtypes) == {"id": "bigint", "t": "string"}
     assert sorted((r["id"], r["t"]) for r in stored.collect()) == [(1, "052.5"), (2, "52.5")]
+
+
+def test_replicating_routes_opens_each_lake_once(spark, tmp_path, monkeypatch):
+    opened, scan = [], lake.scan_lake
+    monkeypatch.setattr(lake, "scan_lake", lambda spark, root, *more: opened.append(root) or scan(spark, root, *more))
+    routes = read_routes(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    publish.replicate_routes(spark, routes, str(tmp_path))
+    replica = publish.read_replica(spark, f"{tmp_path}/replica", publish.ROUTE_REPLICA_SCHEMA)
+    assert opened == [f"{tmp_path}/lake", f"{tmp_path}/replica"] and replica.count() > 0
