@@ -1,14 +1,11 @@
-"""What a lake costs with many partitions. Rows are made up for these tests, except the routes."""
+"""What a lake costs with many partitions. All rows are made up for these tests."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 from chronolake.plans import publish
 from chronolake.sources import lake
-from chronolake.sources.tables import read_routes
 
 SCHEMA = "id bigint, t string"
 
@@ -110,7 +107,10 @@ def test_stored_columns_and_key_texts_are_kept(spark, tmp_path):
 def test_replicating_routes_opens_each_lake_once(spark, tmp_path, monkeypatch):
     opened, scan = [], lake.scan_lake
     monkeypatch.setattr(lake, "scan_lake", lambda spark, root, *more: opened.append(root) or scan(spark, root, *more))
-    routes = read_routes(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
-    publish.replicate_routes(spark, routes, str(tmp_path))
+    airline = F.struct(*[F.lit(n).alias(n) for n in ("alias", "callsign", "country", "iata", "icao", "name")])
+    airport = F.struct(F.lit("Field").alias("name"))
+    made = spark.range(50).select(F.col("id").alias("route_id"), airline.alias("airline"), airport.alias("src_airport"), airport.alias("dst_airport"))
+    publish.replicate_routes(spark, made, str(tmp_path))
     replica = publish.read_replica(spark, f"{tmp_path}/replica", publish.ROUTE_REPLICA_SCHEMA)
-    assert opened == [f"{tmp_path}/lake", f"{tmp_path}/replica"] and replica.count() > 0
+    assert opened == [f"{tmp_path}/lake", f"{tmp_path}/replica"]
+    assert sorted(r["route_id"] for r in replica.collect()) == list(range(50))
